@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from plover.operators.topk import top_k
 
-# Nulls first, then ascending; names compare by UTF-8 bytes.
-STAR_ORDER = (F.col("distance").asc_nulls_first(), F.col("name").asc_nulls_first())
+
+def star_order() -> list[Column]:
+    """Distance ascending, then name by UTF-8 bytes; nulls first in both."""
+    return [F.col("distance").asc_nulls_first(), F.col("name").asc_nulls_first()]
 
 
 def top_k_stars(stars: DataFrame, k: int) -> DataFrame:
     """``rank``, ``name``, ``distance`` of the ``k`` stars with the smallest
     distance, nulls first, ties by name."""
-    return top_k(stars.select("name", "distance"), k, list(STAR_ORDER))
+    return top_k(stars.select("name", "distance"), k, star_order())
 
 
 def closest_stars(stars: DataFrame, k: int = 100) -> DataFrame:
