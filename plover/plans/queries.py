@@ -18,6 +18,7 @@ from plover.operators import sketches as sk
 from plover.operators import stars as st
 from plover.operators import wordcount as wc
 from plover.plans import jobs
+from plover.plans.incremental import WordCountStore, merge_in_batches
 from plover.session import run_dir
 from plover.sources.counts import parse_counts_strict
 from plover.sources.edges import edges_lenient, parse_edges_strict
@@ -27,6 +28,7 @@ from plover.sources.quarantine import accepted, quarantine
 from plover.sources.sequence import read_sequence_lines, write_sequence_file
 from plover.sources.stars import parse_star_lines
 from plover.sources.tables import external_table
+from plover.streaming import jobs as sj
 
 
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -277,3 +279,57 @@ def stars_sequence_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{run_dir(spark, 'stars_sequence_round_trip')}/stars_data"
     write_sequence_file(star_rows(spark, folder), ["name", "distance"], target)
     return parse_star_lines(read_sequence_lines(spark, target))
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, name: str) -> sj.StreamPaths:
+    return sj.StreamPaths.under(run_dir(spark, name))
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return sj.line_stream(spark, folder, file_glob=f"{name}.parquet")
+
+
+def word_count_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the text table through the maintained word count and return the
+    published counts once every file is processed."""
+    paths = _stream_paths(spark, "word_count_streaming")
+    sj.word_count_stream(_table_stream(spark, folder, "text_lines"), paths).awaitTermination()
+    return sj.word_counts_published(spark, paths)
+
+
+def word_count_cleaned_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    patterns = skip_patterns(spark, folder)  # validated before any text is read
+    paths = _stream_paths(spark, "word_count_cleaned_streaming")
+    sj.word_count_stream(
+        _table_stream(spark, folder, "text_lines"), paths, patterns=patterns, case_sensitive=False
+    ).awaitTermination()
+    return sj.word_counts_published(spark, paths)
+
+
+def citation_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "citation_counts_streaming")
+    for query in sj.citation_counts_stream(_table_stream(spark, folder, "citation_lines"), paths):
+        query.awaitTermination()
+    return sj.citation_counts_published(spark, paths)
+
+
+def citation_histogram_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "citation_histogram_streaming")
+    sj.citation_histogram_stream(_table_stream(spark, folder, "citation_lines"), paths).awaitTermination()
+    return sj.citation_histogram_published(spark, paths)
+
+
+def closest_stars_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _stream_paths(spark, "closest_stars_streaming")
+    sj.closest_stars_stream(_table_stream(spark, folder, "star_lines"), paths).awaitTermination()
+    return sj.closest_stars_published(spark, paths)
+
+
+def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the text table into a stored word count four file groups at a
+    time, offering one group twice, and return the stored table."""
+    store = WordCountStore(spark, f"{run_dir(spark, 'word_count_incremental')}/store")
+    return merge_in_batches(store, lines(spark, folder, "text_lines"), batches=4, replay=(1,))
