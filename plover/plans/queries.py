@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.operators import citations as cit
+from plover.operators import graph
 from plover.operators import sketches as sk
 from plover.operators import stars as st
 from plover.operators import wordcount as wc
@@ -333,3 +334,18 @@ def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
     time, offering one group twice, and return the stored table."""
     store = WordCountStore(spark, f"{run_dir(spark, 'word_count_incremental')}/store")
     return merge_in_batches(store, lines(spark, folder, "text_lines"), batches=4, replay=(1,))
+
+
+# ------------------------------------------------------------------ graph
+
+
+def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank over the distinct strict edges; rounds saved under the work folder."""
+    edges = _strict_edges(spark, folder, "citation_pagerank")
+    return graph.pagerank(edges, f"{run_dir(spark, 'citation_pagerank')}/rounds")
+
+
+def citation_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Weakly connected components of the strict citation graph."""
+    edges = _strict_edges(spark, folder, "citation_components")
+    return graph.connected_components(edges, f"{run_dir(spark, 'citation_components')}/rounds")
