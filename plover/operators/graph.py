@@ -42,7 +42,7 @@ def pagerank(
     work_path: str,
     *,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of every vertex: ``patent``, ``rank``.
@@ -77,9 +77,13 @@ def pagerank(
         )
         last = 0
     base = (1.0 - damping) / n
+    # Rank mass held by vertices without outgoing edges; spread evenly.
+    dangling = (
+        spark.read.parquet(f"{work}/ranks/round={last}").filter(F.col("out") == 0).agg(F.sum("rank")).first()[0]
+        or 0.0
+    )
     for r in range(last + 1, max_rounds + 1):
         ranks = spark.read.parquet(f"{work}/ranks/round={r - 1}")
-        dangling = ranks.filter(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
         shares = ranks.filter(F.col("out") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")
         )
@@ -92,11 +96,14 @@ def pagerank(
             ),
             F.col("rank").alias("_previous"),
         )
-        updated.select("id", "out", "rank", "_previous").write.mode("overwrite").parquet(
-            f"{work}/ranks/round={r}"
-        )
+        updated.write.mode("overwrite").parquet(f"{work}/ranks/round={r}")
+        # One pass over the new round gives both the convergence measure and
+        # the dangling mass the next round needs.
         written = spark.read.parquet(f"{work}/ranks/round={r}")
-        change = written.agg(F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank"))).first()[0]
+        change, dangling = written.agg(
+            F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         last = r
         if change is not None and change < tol:
             break
@@ -112,8 +119,8 @@ def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int =
     vertex id of the component by UTF-8 bytes).
 
     Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    shortens long chains.  Labels only decrease and always name a vertex of
+    neighbours, then jumps to the label its new label had in the previous
+    round (pointer jumping), which shortens long chains.  Labels only decrease and always name a vertex of
     the same component, so the loop ends with every vertex labelled by its
     component's minimum.  Finished rounds are kept under ``work_path``.
     """
@@ -139,7 +146,9 @@ def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int =
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             F.col("label").alias("_previous"),
         )
-        hop = step.select(F.col("id").alias("_of"), F.col("label").alias("_hop"))
+        # Jump through the stored labels of the previous round rather than
+        # this round's, so the round's join and aggregate run only once.
+        hop = labels.select(F.col("id").alias("_of"), F.col("label").alias("_hop"))
         jumped = step.join(hop, step["label"] == hop["_of"], "left").select(
             "id",
             F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),

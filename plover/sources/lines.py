@@ -15,9 +15,24 @@ from pyspark.sql import functions as F
 LINE_COLUMNS = ("line_id", "path", "line")
 
 
+def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large input arrives in many splits and is left alone.  A small table
+    stored as one file (one Parquet row group cannot be split) would
+    otherwise parse and tokenize in a single task; it is hash-partitioned by
+    ``key`` into twice as many partitions as there are cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores, key)
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored line table (``line_id``, ``path``, ``line``)."""
-    return spark.read.format(fmt).load(path).select(*LINE_COLUMNS)
+    """Read a stored line table (``line_id``, ``path``, ``line``), spread over
+    the cluster if it arrives in fewer splits than there are cores."""
+    return spread(spark.read.format(fmt).load(path).select(*LINE_COLUMNS))
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
