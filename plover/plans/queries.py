@@ -176,10 +176,9 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_skip_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct patterns in file order; fails if one is not a valid regex."""
-    table = distinct_patterns(skip_pattern_table(spark, folder))
-    rows = table.collect()
-    validate_patterns(spark, [r["pattern"] for r in rows])
-    return table
+    table = skip_pattern_table(spark, folder)
+    collect_patterns(table)  # size-checked and compiled before returning
+    return distinct_patterns(table)
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,16 +34,20 @@ def write_key_value(
     path: str,
     *,
     order_by: Sequence[Column | str] | None = None,
+    single_file: bool = False,
 ) -> None:
     """Write ``key TAB value`` lines to the new folder ``path``.
 
     Fails if ``path`` exists.  Lines are ordered by ``order_by`` (default: the
     key), comparing strings by their UTF-8 bytes and numbers numerically.
+    By default the lines are range-partitioned and sorted in parallel, so the
+    part files in name order hold them in order.  ``single_file`` writes one
+    part file from one task instead; use it only for outputs known to be small.
     """
     order = list(order_by) if order_by is not None else [key]
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     (
-        df.orderBy(*order)
-        .select(delimited_line([key, value], "\t").alias("value"))
+        ordered.select(delimited_line([key, value], "\t").alias("value"))
         .write.mode("errorifexists")
         .text(path)
     )

@@ -122,3 +122,13 @@ def test_star_tables_and_round_trips(spark, sf001, scratch_dir):
     write_sequence_file(spark.table("stars_test"), ["name", "distance"], seq)
     read = parse_star_lines(read_sequence_lines(spark, seq))
     assert sorted(read.collect(), key=repr) == sorted(spark.table("stars_test").collect(), key=repr)
+
+
+def test_key_value_sink_single_file_and_null_marker(spark, scratch_dir):
+    from plover.sources.sinks import write_key_value
+
+    df = spark.createDataFrame([("b", 2), ("a", None), ("20", 1), ("3", 4)], "k string, v long")
+    out = os.path.join(scratch_dir, "kv")
+    write_key_value(df, "k", "v", out, single_file=True)
+    assert len([n for n in os.listdir(out) if n.startswith("part-")]) == 1
+    assert _read_lines(out) == ["20\t1", "3\t4", "a\t\\N", "b\t2"]
