@@ -32,8 +32,15 @@ from plover.sources.tables import external_table
 from plover.streaming import jobs as sj
 
 
+# Tables whose per-line work is heavy enough (regular expressions,
+# tokenizing) to spread a small, single-split input over all cores first.
+SPREAD_TABLES = ("text_lines",)
+
+
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return read_line_table(
+        spark, f"{folder.rstrip('/')}/{name}.parquet", spread_small=name in SPREAD_TABLES
+    )
 
 
 def skip_pattern_table(spark: SparkSession, folder: str) -> DataFrame:

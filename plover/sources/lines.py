@@ -29,10 +29,18 @@ def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
     return df
 
 
-def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored line table (``line_id``, ``path``, ``line``), spread over
-    the cluster if it arrives in fewer splits than there are cores."""
-    return spread(spark.read.format(fmt).load(path).select(*LINE_COLUMNS))
+def read_line_table(
+    spark: SparkSession, path: str, fmt: str = "parquet", spread_small: bool = True
+) -> DataFrame:
+    """Read a stored line table (``line_id``, ``path``, ``line``).
+
+    With ``spread_small`` the lines are spread over the cluster if they
+    arrive in fewer splits than there are cores; worth it when the per-line
+    work (regular expressions, tokenizing) outweighs one exchange of the raw
+    lines, not for cheap field splitting.
+    """
+    df = spark.read.format(fmt).load(path).select(*LINE_COLUMNS)
+    return spread(df) if spread_small else df
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
