@@ -31,26 +31,56 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class KeyedUpdates:
-    """Per-batch upserts of ``keys`` -> values under ``path``."""
+    """Per-batch upserts of ``keys`` -> values under ``path``.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    Every ``compact_every`` batches the current table is also written whole
+    as a snapshot (``<path>_snapshots/upto=N``), so reading the current table
+    touches one snapshot plus the batches after it, not every batch ever
+    written.  Nothing is deleted; old batch folders are simply no longer read.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 20):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = updates.sparkSession
+            table = self._current(spark, upto=batch_id)
+            if table is not None:
+                table.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
 
-    def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Latest value of every key; an empty table before the first batch."""
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         log = _read_log(spark, self.path)
         if log is None:
-            return spark.createDataFrame([], schema)
+            return None
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= upto)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        snaps = _read_log(spark, self.snapshots)
+        last = None
+        if snaps is not None:
+            if upto is not None:
+                snaps = snaps.filter(F.col("upto") < upto)
+            last = snaps.agg(F.max("upto")).first()[0]
+        if last is not None:
+            base = snaps.filter(F.col("upto") == last).select(
+                *self.keys, *values, F.col("upto").alias("batch_id")
+            )
+            log = log.filter(F.col("batch_id") > last).select(*self.keys, *values, "batch_id").unionByName(base)
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def current(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Latest value of every key; an empty table before the first batch."""
+        table = self._current(spark)
+        return spark.createDataFrame([], schema) if table is None else table
+
 
 class Snapshots:
     """A complete small result per batch under ``path``."""

@@ -122,3 +122,22 @@ def test_incremental_merge_counts_each_file_once(spark, sf01, scratch_dir):
     # Offering everything again changes nothing.
     store.merge(lines)
     assert rows_of_spark(store.counts()) == rows_of_spark(wc.word_count(lines))
+
+
+def test_keyed_updates_snapshots_keep_latest_values(spark, scratch_dir):
+    from plover.streaming.sinks import KeyedUpdates
+
+    log = KeyedUpdates(os.path.join(scratch_dir, "log"), ["k"], compact_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 5)],  # batch 2 also writes a snapshot up to 2
+        [("b", 7)],
+        [("a", 9)],  # snapshot up to 4 builds on the one up to 2
+        [("d", 1)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k string, v long"), batch_id)
+    got = {r.k: r.v for r in log.current(spark, "k string, v long").collect()}
+    assert got == {"a": 9, "b": 7, "c": 5, "d": 1}
+    assert os.path.isdir(os.path.join(scratch_dir, "log_snapshots", "upto=4"))
