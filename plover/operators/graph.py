@@ -10,20 +10,21 @@ round.  Only one number per round (a convergence measure) reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.session import finished_steps
+
+
+class NotConverged(RuntimeError):
+    """A caller's round limit was reached before the result was final."""
+
 
 def _latest_round(spark: SparkSession, path: str) -> int | None:
-    """Highest round with data under ``path`` (``round=N`` folders)."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return log.agg(F.max("round")).first()[0]
+    """Highest completely written round under ``path`` (``round=N`` folders)."""
+    return max(finished_steps(spark, path, "round"), default=None)
 
 
 def graph_of(edges: DataFrame, src: str = "citing", dst: str = "cited") -> tuple[DataFrame, DataFrame]:
@@ -43,14 +44,16 @@ def pagerank(
     *,
     damping: float = 0.85,
     tol: float = 1e-5,
-    max_rounds: int = 500,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """PageRank of every vertex: ``patent``, ``rank``.
 
     Solves r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + sum over
     dangling u of r(u)/N); the ranks sum to 1.  Power iteration stops when
     no rank changes by more than ``tol`` relative between rounds, which
-    bounds the remaining relative error by about ``tol * d / (1 - d)``.
+    bounds the remaining relative error by about ``tol * d / (1 - d)``.  With
+    ``max_rounds``, :class:`NotConverged` is raised if that many rounds do not
+    get there; the finished rounds stay, and a later call goes on from them.
 
     ``work_path`` keeps the prepared graph and every finished round; calling
     again with the same folder resumes after the last finished round.
@@ -82,7 +85,9 @@ def pagerank(
         spark.read.parquet(f"{work}/ranks/round={last}").filter(F.col("out") == 0).agg(F.sum("rank")).first()[0]
         or 0.0
     )
-    for r in range(last + 1, max_rounds + 1):
+    for r in count(last + 1):
+        if max_rounds is not None and r > max_rounds:
+            raise NotConverged(f"PageRank still changes after {max_rounds} rounds")
         ranks = spark.read.parquet(f"{work}/ranks/round={r - 1}")
         shares = ranks.filter(F.col("out") > 0).select(
             F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")
@@ -114,51 +119,76 @@ def pagerank(
 # ---------------------------------------------------------------- components
 
 
-def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int = 1000) -> DataFrame:
-    """Weakly connected components: ``patent``, ``component`` (the smallest
-    vertex id of the component by UTF-8 bytes).
+def _contract(pairs: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over pairs ``a`` > ``b``.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to the label its new label had in the previous
-    round (pointer jumping), which shortens long chains.  Labels only decrease and always name a vertex of
-    the same component, so the loop ends with every vertex labelled by its
-    component's minimum.  Finished rounds are kept under ``work_path``.
+    First every larger neighbour of a vertex is linked to the smallest vertex
+    around it, then every vertex's smaller neighbours are linked to the
+    smallest of them.  Components stay as they are; chains roughly halve.
     """
-    spark = edges.sparkSession
-    work = work_path.rstrip("/")
-    if _latest_round(spark, f"{work}/labels") is None:
-        e, v = graph_of(edges)
-        pairs = e.filter(F.col("src") != F.col("dst"))
-        undirected = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-        undirected.write.mode("overwrite").parquet(f"{work}/neighbours")
-        v.select("id", F.col("id").alias("label")).write.mode("overwrite").parquet(f"{work}/labels/round=0")
-    nbrs = spark.read.parquet(f"{work}/neighbours")
-    last = _latest_round(spark, f"{work}/labels")
-    for r in range(last + 1, max_rounds + 1):
-        labels = spark.read.parquet(f"{work}/labels/round={r - 1}").select("id", "label")
-        offered = (
-            nbrs.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-        )
-        step = labels.join(offered, labels["id"] == offered["dst"], "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.col("label").alias("_previous"),
-        )
-        # Jump through the stored labels of the previous round rather than
-        # this round's, so the round's join and aggregate run only once.
-        hop = labels.select(F.col("id").alias("_of"), F.col("label").alias("_hop"))
-        jumped = step.join(hop, step["label"] == hop["_of"], "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
-            "_previous",
-        )
-        jumped.write.mode("overwrite").parquet(f"{work}/labels/round={r}")
-        written = spark.read.parquet(f"{work}/labels/round={r}")
-        changed = written.filter(F.col("label") != F.col("_previous")).limit(1).count()
-        last = r
-        if changed == 0:
+    lowest = pairs.groupBy(F.col("a").alias("_of")).agg(F.min("b").alias("_low"))
+    large = (
+        pairs.join(lowest, pairs["b"] == lowest["_of"], "left")
+        .select("a", F.coalesce("_low", "b").alias("b"))
+        .distinct()
+    )
+    root = large.groupBy(F.col("a").alias("_of")).agg(F.min("b").alias("_low"))
+    lower = (
+        large.join(root, large["a"] == root["_of"])
+        .filter(F.col("b") != F.col("_low"))
+        .select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    )
+    return lower.union(root.select("_of", "_low")).distinct()
+
+
+def smallest_reachable(pairs: DataFrame, work_path: str, *, max_rounds: int | None = None) -> DataFrame:
+    """For undirected links, the smallest vertex each vertex can reach.
+
+    ``pairs`` has two columns of one orderable type.  Returns ``id`` and
+    ``component`` for every vertex that has a smaller one in its component;
+    any other vertex is the smallest of its own.  Links with a null end or two
+    equal ends link nothing.
+
+    The links are contracted round by round until each component is a star
+    around its smallest vertex.  Rounds are written under ``work_path``, which
+    cuts the lineage and lets a stopped run resume.  With ``max_rounds``,
+    :class:`NotConverged` is raised if that many rounds are not enough.
+    """
+    spark = pairs.sparkSession
+    rounds = f"{work_path.rstrip('/')}/links"
+    left, right = (F.col(f"`{c}`") for c in pairs.columns)
+    last = _latest_round(spark, rounds)
+    if last is None:
+        pairs.filter(left != right).select(
+            F.greatest(left, right).alias("a"), F.least(left, right).alias("b")
+        ).distinct().write.mode("overwrite").parquet(f"{rounds}/round=0")
+        last = 0
+
+    def content(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    links = spark.read.parquet(f"{rounds}/round={last}")
+    seen = content(links)
+    for r in count(last + 1):
+        if not seen[0]:
             break
-    final = spark.read.parquet(f"{work}/labels/round={last}")
-    return final.select(F.col("id").alias("patent"), F.col("label").alias("component"))
+        if max_rounds is not None and r > max_rounds:
+            raise NotConverged(f"components still change after {max_rounds} rounds")
+        _contract(links).write.mode("overwrite").parquet(f"{rounds}/round={r}")
+        links = spark.read.parquet(f"{rounds}/round={r}")
+        before, seen = seen, content(links)
+        if seen == before:
+            break
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int | None = None) -> DataFrame:
+    """Weakly connected components: ``patent``, ``component`` (the smallest
+    vertex id of the component by UTF-8 bytes), one row per vertex; no rows
+    for an edge list without edges.  See :func:`smallest_reachable` for
+    ``work_path`` and ``max_rounds``."""
+    e, v = graph_of(edges)
+    found = smallest_reachable(e, work_path, max_rounds=max_rounds)
+    return v.join(found, "id", "left").select(
+        F.col("id").alias("patent"), F.coalesce("component", "id").alias("component")
+    )

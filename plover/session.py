@@ -42,3 +42,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_dir(spark))
     return sc.getCheckpointDir()
+
+
+def finished_steps(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Numbers N of the folders ``<path>/<key>=N`` that were written whole.
+
+    Spark puts a ``_SUCCESS`` marker into a folder once every file of it is in
+    place; a folder without one was cut off and does not count.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(f"{key}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.partition("=")[2]))
+    return sorted(found)

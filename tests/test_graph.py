@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
-from plover.operators.graph import connected_components, pagerank
+from plover.operators.graph import NotConverged, connected_components, pagerank
 from plover.plans import queries as q
 from plover.sources.edges import edges_strict
 
@@ -53,7 +54,8 @@ def test_pagerank_resumes_from_saved_rounds(spark, sf001, scratch_dir):
     pairs = _edges(spark, sf001)
     edges = spark.createDataFrame(pairs, "citing string, cited string")
     work = os.path.join(scratch_dir, "pr")
-    pagerank(edges, work, max_rounds=3)  # stopped early
+    with pytest.raises(NotConverged):
+        pagerank(edges, work, max_rounds=3)
     resumed = {r.patent: r.rank for r in pagerank(edges, work).collect()}
     want = _brute_pagerank(pairs)
     assert max(abs(resumed[v] - want[v]) / want[v] for v in want) < 1e-3
@@ -92,3 +94,32 @@ def test_components_of_a_long_chain(spark, scratch_dir):
     got = {r.patent: r.component for r in connected_components(edges, os.path.join(scratch_dir, "cc")).collect()}
     assert got["z"] == "z"
     assert {c for v, c in got.items() if v != "z"} == {"v000"}
+
+
+def test_components_refuse_an_unfinished_result(spark, scratch_dir):
+    # A made-up chain that one round cannot contract.
+    edges = spark.createDataFrame([(f"v{i:03d}", f"v{i + 1:03d}") for i in range(40)], "citing string, cited string")
+    work = os.path.join(scratch_dir, "cc")
+    with pytest.raises(NotConverged):
+        connected_components(edges, work, max_rounds=1)
+    assert {r.component for r in connected_components(edges, work).collect()} == {"v000"}
+
+
+def test_components_without_edges(spark, scratch_dir):
+    edges = spark.createDataFrame([], "citing string, cited string")
+    assert connected_components(edges, os.path.join(scratch_dir, "cc")).collect() == []
+
+
+def test_half_written_round_is_redone(spark, scratch_dir):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "citing string, cited string")
+    work = os.path.join(scratch_dir, "pr")
+    whole = {r.patent: r.rank for r in pagerank(edges, work).collect()}
+    rounds = os.path.join(work, "ranks")
+    last = max(int(d.partition("=")[2]) for d in os.listdir(rounds))
+    # A round cut off before its end: some rows, no marker.
+    spark.read.parquet(f"{rounds}/round={last}").limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{rounds}/round={last + 1}")
+    assert not os.path.exists(f"{rounds}/round={last + 1}/_SUCCESS")
+    again = {r.patent: r.rank for r in pagerank(edges, work).collect()}
+    assert set(again) == set(whole)
