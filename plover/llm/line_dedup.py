@@ -74,7 +74,7 @@ def remove_repeated_passages(
         known.select(
             F.col(key).alias("key"),
             content.alias("content"),
-            F.posexplode(chunks_of(text, long_line, mean_lines)).alias("place", "chunk"),
+            F.posexplode_outer(chunks_of(text, long_line, mean_lines)).alias("place", "chunk"),
         )
         .filter("chunk.passage")
         .select(F.xxhash64("chunk.text").alias("hash"), "key", "content", "place", "chunk.text")
