@@ -28,7 +28,7 @@ PATCH, TOKENS_PER_SECOND, TOKENS_PER_PAGE = 28, 25, 256
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:

@@ -93,8 +93,11 @@ def remove_repeated_passages(
     )
     later = places.join(repeated.join(proven.select("hash"), "hash", "left_semi"), "hash").filter(place != F.col("first"))
     drop = later.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(F.collect_set("place").alias("_drop"))
-    joined = docs.join(drop, (docs[key] == drop["_key"]) & (F.xxhash64(docs[text]) == drop["_content"]), "left")
-    kept = F.filter(chunks_of(text, long_line, mean_lines), lambda c, i: ~F.array_contains("_drop", i))
-    shorter = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
+    # The row stands in a struct, so its columns cannot clash with those above.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    joined = rows.join(drop, (rows["key"] == drop["_key"]) & (F.xxhash64(rows["text"]) == drop["_content"]), "left")
+    kept = F.filter(chunks_of("text", long_line, mean_lines), lambda c, i: ~F.array_contains("_drop", i))
+    shorter = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
     removed = F.coalesce(F.array_size("_drop"), F.lit(0))
-    return joined.withColumns({text: shorter, "removed_chunks": removed}).drop("_drop", "_key", "_content")
+    columns = [shorter.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
+    return joined.select(*columns, removed.alias("removed_chunks"))

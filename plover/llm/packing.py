@@ -209,25 +209,23 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length") -> DataFra
 
     ``length`` is at least 1 and at most ``capacity``.  Pieces of one sequence
     follow each other without gaps from offset 0.  Which of several pieces of
-    one length goes where is arbitrary but fixed.  Other columns are kept.
+    one length goes where is arbitrary but fixed.  All other columns are kept.
     """
     spark = pieces.sparkSession
     path = f"{run_dir(spark, 'packing')}/pieces"
-    pieces.write.parquet(path)
-    kept = spark.read.parquet(path)
+    given = pieces.drop("sequence_id", "offset")
+    given.select(F.struct("*").alias("row"), F.col(length).alias("size")).write.parquet(path)
     # A length may be very common, so its pieces are ranked in shares.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = kept.withColumn("_share", F.pmod(F.xxhash64(*kept.columns), F.lit(shares)).cast("int"))
-    sizes = kept.groupBy(F.col(length).alias("_length"), "_share").agg(F.count(F.lit(1)).alias("_n"))
-    totals = {r["_length"]: r["n"] for r in sizes.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
+    share = F.pmod(F.xxhash64("row"), F.lit(shares)).cast("int")
+    kept = spark.read.parquet(path).withColumn("share", share)
+    sizes = kept.groupBy("size", "share").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r["size"]: r["n"] for r in sizes.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     places = _places(plan_sequences(totals, capacity))
 
-    order = Window.partitionBy("_length").orderBy("_share")
-    before = sizes.withColumn("_before", F.sum("_n").over(order) - F.col("_n")).drop("_n")
-    columns = [c for c in kept.columns if c != "_share"]
-    within = F.row_number().over(Window.partitionBy(length, "_share").orderBy(*columns)) - 1
-    ranked = kept.withColumn("_rank", within).withColumnRenamed("_share", "_own")
-    joined = ranked.join(before, (F.col(length) == F.col("_length")) & (F.col("_own") == F.col("_share")))
+    before = F.sum("n").over(Window.partitionBy("size").orderBy("share")) - F.col("n")
+    within = F.row_number().over(Window.partitionBy("size", "share").orderBy("row")) - 1
+    joined = kept.withColumn("rank", within).join(sizes.select("size", "share", before.alias("before")), ["size", "share"])
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -237,8 +235,8 @@ def pack(pieces: DataFrame, capacity: int, *, length: str = "length") -> DataFra
         nth = rank - first
         return pd.DataFrame({"sequence_id": sequence + nth // each, "offset": offset + nth % each * size})
 
-    spot = place(F.col(length), F.col("_rank") + F.col("_before"))
-    return joined.select(*columns, spot.alias("_spot")).select(*columns, "_spot.*")
+    spot = place("size", F.col("rank") + F.col("before"))
+    return joined.select("row", spot.alias("spot")).select("row.*", "spot.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

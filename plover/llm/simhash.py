@@ -154,7 +154,9 @@ def keep_first(
     first = F.min_by("fingerprint", F.struct(F.col(key).isNull(), key)).alias("_fp")
     group = F.coalesce(F.col("component").cast("string"), F.concat(F.lit("?"), F.col("fingerprint").cast("string")))
     chosen = groups.groupBy(group.alias("_group")).agg(first).select("_fp")
-    marked = docs.withColumn("_print", fingerprint_of(text, shingle))
-    order = Window.partitionBy("_print").orderBy(F.col(key).asc_nulls_last(), F.col(text).asc_nulls_last())
-    single = marked.withColumn("_nth", F.row_number().over(order)).filter("_nth = 1")
-    return single.join(chosen, single["_print"] == chosen["_fp"], "left_semi").drop("_print", "_nth")
+    # The row stands in a struct, so its columns cannot clash with those added.
+    rows = docs.select(F.struct("*").alias("row"), fingerprint_of(text, shingle).alias("print"))
+    order = (F.col(f"row.`{c}`").asc_nulls_last() for c in (key, text))
+    nth = F.row_number().over(Window.partitionBy("print").orderBy(*order))
+    single = rows.withColumn("nth", nth).filter("nth = 1")
+    return single.join(chosen, single["print"] == chosen["_fp"], "left_semi").select("row.*")
