@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.operators.topk import top_k
+from plover.operators.topk import rank_all, top_k
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -137,3 +137,34 @@ def in_degree_summary(counts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("cum") * 100 >= F.col("total") * 99, F.col("num_citations"))).alias("p99"),
         F.max("num_citations").cast("bigint").alias("max"),
     )
+
+
+def ranked_citing_lists(edges: DataFrame) -> DataFrame:
+    """``rank``, ``cited``, ``num_citations`` and the sorted array ``citing`` of
+    every cited patent, most cited first, ties by id."""
+    ranked = rank_all(citation_counts(edges), [F.col("num_citations").desc(), F.col("cited").asc()])
+    lists = edges.groupBy("cited").agg(F.sort_array(F.collect_list("citing")).alias("citing"))
+    return ranked.join(lists, "cited").select("rank", "cited", "num_citations", "citing")
+
+
+def mutual_pairs(edges: DataFrame) -> DataFrame:
+    """One row, ``mutual_pairs``: unordered pairs of different patents that cite
+    each other.  Empty ids name no patent.
+
+    Edges meet under their ordered pair, which carries the directions seen, so
+    the edge list is never joined to itself.
+    """
+    named = edges.filter("citing != '' and cited != '' and citing != cited")
+    directions = named.groupBy(F.least("citing", "cited").alias("a"), F.greatest("citing", "cited").alias("b")).agg(
+        F.bool_or(F.col("citing") < F.col("cited")).alias("up"), F.bool_or(F.col("citing") > F.col("cited")).alias("down")
+    )
+    return directions.agg(F.count_if(F.col("up") & F.col("down")).alias("mutual_pairs"))
+
+
+def compare_counts(saved: DataFrame, counted: DataFrame) -> DataFrame:
+    """``patent``, ``saved``, ``counted`` and ``difference`` (counted minus saved,
+    a missing side taken as 0) for every patent on either side."""
+    left = saved.select("patent", F.col("num_citations").alias("saved"))
+    right = counted.select(F.col("cited").alias("patent"), F.col("num_citations").alias("counted"))
+    difference = F.coalesce("counted", F.lit(0)) - F.coalesce("saved", F.lit(0))
+    return left.join(right, "patent", "full").select("patent", "saved", "counted", difference.cast("bigint").alias("difference"))

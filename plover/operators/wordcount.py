@@ -93,3 +93,14 @@ def word_frequency_histogram(counts: DataFrame) -> DataFrame:
     """``count``, ``words``: how many distinct words occur exactly ``count``
     times."""
     return histogram(counts, value="count", name="words")
+
+
+def adjacent_words(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """``first_word``, ``second_word`` and ``count``: how often the second token
+    directly follows the first on a cleaned physical line."""
+    physical = lines.select(F.explode(physical_lines("line")).alias("line"))
+    words = physical.select(tokens(clean("line", patterns)).alias("w"))
+    n = F.greatest(F.size("w") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("w", 1, n).alias("first_word"), F.slice("w", 2, n).alias("second_word"))
+    found = words.select(F.explode_outer(pairs).alias("p")).filter("p is not null").select("p.*")
+    return found.groupBy("first_word", "second_word").agg(F.count("*").alias("count"))

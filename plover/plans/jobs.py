@@ -195,13 +195,13 @@ def citation_histogram_two_step_job(
 ) -> DataFrame:
     """Two chained jobs: strict per-patent counts written as text to
     ``counts_path``, then read back from there with the strict count reader
-    and counted per value into ``output_path``.  Returns the histogram read
-    from the second job's input."""
+    and counted per value into ``output_path``.  Returns the histogram as it was
+    written there."""
     citation_counts_job(spark, source, counts_path, quarantine_path)
     counts, _ = strict_counts(spark, counts_path, "citation_histogram_two_step")
     hist = cit.histogram_from_counts(counts)
     write_counts(hist, "num_citations", "count", output_path)
-    return hist
+    return spark.read.csv(output_path, sep="\t", schema="num_citations BIGINT, count BIGINT")
 
 
 def citation_histogram_job(

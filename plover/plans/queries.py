@@ -10,6 +10,8 @@ Queries that store tables or files put them under the work folder too.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from plover.operators import stars as st
 from plover.operators import wordcount as wc
 from plover.plans import jobs
 from plover.plans.incremental import WordCountStore, merge_in_batches
-from plover.session import run_dir
+from plover.session import is_folder, run_dir
 from plover.sources.counts import parse_counts_strict
 from plover.sources.edges import edges_lenient, parse_edges_strict
 from plover.sources.lines import read_line_table
@@ -28,19 +30,12 @@ from plover.sources.patterns import collect_patterns, distinct_patterns, validat
 from plover.sources.quarantine import accepted, quarantine
 from plover.sources.sequence import read_sequence_lines, write_sequence_file
 from plover.sources.stars import parse_star_lines
-from plover.sources.tables import external_table
+from plover.sources.tables import create_database, external_table
 from plover.streaming import jobs as sj
 
 
-# Tables whose per-line work is heavy enough (regular expressions,
-# tokenizing) to spread a small, single-split input over all cores first.
-SPREAD_TABLES = ("text_lines",)
-
-
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_line_table(
-        spark, f"{folder.rstrip('/')}/{name}.parquet", spread_small=name in SPREAD_TABLES
-    )
+    return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def skip_pattern_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +47,11 @@ def skip_patterns(spark: SparkSession, folder: str) -> list[str]:
     return collect_patterns(skip_pattern_table(spark, folder))
 
 
-def _table_location(spark: SparkSession, name: str) -> str:
-    return f"{run_dir(spark, 'tables')}/{name}"
+def _database(spark: SparkSession, folder: str) -> str:
+    """The database of stored tables made from ``folder``, so that results from
+    different inputs stay apart."""
+    name = f"plover_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return create_database(spark, name, run_dir(spark, "tables"))
 
 
 # ------------------------------------------------------------- citations
@@ -103,11 +101,11 @@ def citation_counts_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def citation_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Lenient external table -> histogram stored in ``citation_histogram``."""
+    """Lenient external table -> histogram stored in the table ``citation_histogram``."""
     table = jobs.citation_histogram_job(
         spark,
         lines(spark, folder, "citation_lines"),
-        location=_table_location(spark, "citation_histogram"),
+        table=f"{_database(spark, folder)}.citation_histogram",
     )
     return table.select(F.col("num_citations").cast("bigint"), F.col("count").cast("bigint"))
 
@@ -124,8 +122,7 @@ def citation_histogram_two_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def citation_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = _strict_parsed_edges(spark, folder, "citation_metrics")
-    return cit.citation_metrics(parsed)
+    return cit.citation_metrics(parse_edges_strict(lines(spark, folder, "citation_lines")))
 
 
 def read_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +134,7 @@ def histogram_from_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_counts_strict(lines(spark, folder, "count_lines"))
-    quarantine(parsed, f"{run_dir(spark, 'histogram_metrics')}/quarantine")
-    return cit.histogram_metrics(parsed)
+    return cit.histogram_metrics(parse_counts_strict(lines(spark, folder, "count_lines")))
 
 
 def merge_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,13 +145,19 @@ def most_cited_patents(spark: SparkSession, folder: str) -> DataFrame:
     return cit.most_cited(citation_counts(spark, folder), 100)
 
 
+def _in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Citations per patent in one scan; refused lines are left out, not stored."""
+    parsed = parse_edges_strict(lines(spark, folder, "citation_lines"))
+    return cit.citation_counts(accepted(parsed, "line_id", "citing", "cited"))
+
+
 def in_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return cit.in_degree_summary(citation_counts(spark, folder))
+    return cit.in_degree_summary(_in_degrees(spark, folder))
 
 
 def in_degree_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sk.approx_quantiles(
-        citation_counts(spark, folder), "num_citations", {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+        _in_degrees(spark, folder), "num_citations", {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
     )
 
 
@@ -170,6 +171,22 @@ def heavy_hitter_cited_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sk.heavy_hitters(edges, "cited", "num_citations", support=0.001, error=0.0001)
 
 
+def citing_lists_top_cited(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cited patent, most cited first, with all patents citing it."""
+    edges = _strict_edges(spark, folder, "citing_lists_top_cited")
+    return cit.ranked_citing_lists(edges)
+
+
+def citation_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of patents cite each other."""
+    return cit.mutual_pairs(_strict_edges(spark, folder, "citation_reciprocity"))
+
+
+def reconcile_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved citation counts beside a fresh count, patent by patent."""
+    return cit.compare_counts(merge_citation_counts(spark, folder), citation_counts(spark, folder))
+
+
 # ------------------------------------------------------------------ text
 
 
@@ -242,6 +259,12 @@ def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sk.approx_distinct(words, "word", "distinct_words")
 
 
+def word_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often one cleaned word directly follows another on a line."""
+    patterns = skip_patterns(spark, folder)
+    return wc.adjacent_words(lines(spark, folder, "text_lines"), patterns)
+
+
 def heavy_hitter_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     patterns = skip_patterns(spark, folder)
     physical = lines(spark, folder, "text_lines").select(F.explode(wc.physical_lines("line")).alias("line"))
@@ -260,14 +283,14 @@ def star_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_table(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.convert_table_job(
-        spark, lines(spark, folder, "star_lines"), location=_table_location(spark, "stars_data")
-    )
+    table = f"{_database(spark, folder)}.stars_data"
+    return jobs.convert_table_job(spark, lines(spark, folder, "star_lines"), table=table)
 
 
 def closest_stars(spark: SparkSession, folder: str) -> DataFrame:
     convert_table(spark, folder)
-    return jobs.closest_stars_job(spark, location=_table_location(spark, "closest_stars"))
+    database = _database(spark, folder)
+    return jobs.closest_stars_job(spark, source_table=f"{database}.stars_data", table=f"{database}.closest_stars")
 
 
 def top_k_stars(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -296,6 +319,11 @@ def _stream_paths(spark: SparkSession, name: str) -> sj.StreamPaths:
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table as a stream: all files of its folder, or its only file.
+    A file cannot be streamed by its own path, so it is picked by name."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return sj.line_stream(spark, path)
     return sj.line_stream(spark, folder, file_glob=f"{name}.parquet")
 
 

@@ -61,3 +61,10 @@ def finished_steps(spark: SparkSession, path: str, key: str) -> list[int]:
         if name.startswith(f"{key}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name.partition("=")[2]))
     return sorted(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where)
+    return status.isDirectory()

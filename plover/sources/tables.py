@@ -50,6 +50,13 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) {storage}{where}")
 
 
+def create_database(spark: SparkSession, name: str, location: str) -> str:
+    """Create database ``name`` unless it exists; its managed tables live under
+    ``location``.  Returns the name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
+
+
 def insert_overwrite(df: DataFrame, name: str) -> DataFrame:
     """Replace the rows of table ``name`` with ``df`` (columns by position)."""
     df.write.insertInto(name, overwrite=True)

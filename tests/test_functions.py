@@ -157,16 +157,42 @@ def test_star_parsing_and_top_k(spark):
     assert st.top_k_stars(small, 100).count() == 5
 
 
-def test_large_k_uses_sorted_offsets(spark, monkeypatch):
-    from plover.operators import topk
+def test_rank_on_every_row(spark):
+    from plover.operators.topk import rank_all
 
     small = spark.range(0, 2000, 1, 7).select(F.format_string("s%04d", (F.col("id") * 7919) % 2000).alias("name"), F.floor(((F.col("id") * 7919) % 2000) / 3).cast("long").alias("distance"))
-    want = [(r.rank, r.name, r.distance) for r in st.top_k_stars(small, 1500).collect()]
-    monkeypatch.setattr(topk, "TAKE_ORDERED_MAX_K", 10)
-    got = sorted((r.rank, r.name, r.distance) for r in st.top_k_stars(small, 1500).collect())
+    want = [(r.rank, r.name, r.distance) for r in st.top_k_stars(small, 2000).collect()]
+    got = sorted((r.rank, r.name, r.distance) for r in rank_all(small, st.star_order()).collect())
     assert got == sorted(want)
 
 
+def test_patents_citing_each_other(spark):
+    pairs = [("1", "2"), ("2", "1"), ("2", "1"), ("3", "3"), ("4", "5"), ("", "6"), ("6", ""), ("07", "7"), ("7", "07")]
+    edges = spark.createDataFrame(pairs, "citing string, cited string")
+    assert cit.mutual_pairs(edges).collect() == [(2,)]
+    assert cit.mutual_pairs(edges.limit(0)).collect() == [(0,)]
+
+
+def test_saved_counts_beside_fresh_ones(spark):
+    saved = spark.createDataFrame([("1", 2), ("2", 5)], "patent string, num_citations bigint")
+    counted = spark.createDataFrame([("1", 2), ("3", 4)], "cited string, num_citations bigint")
+    assert sorted(cit.compare_counts(saved, counted).collect()) == [("1", 2, 2, 0), ("2", 5, None, -5), ("3", None, 4, 4)]
+
+
+def test_ranked_lists_are_complete(spark):
+    edges = spark.createDataFrame([("9", "b"), ("10", "b"), ("9", "b"), ("1", "a"), ("", "c")], "citing string, cited string")
+    rows = cit.ranked_citing_lists(edges).orderBy("rank").collect()
+    assert rows == [(1, "b", 3, ["10", "9", "9"]), (2, "a", 1, ["1"]), (3, "c", 1, [""])]
+
+
+def test_adjacent_words(spark):
+    from plover.operators.wordcount import adjacent_words
+
+    lines = line_table(spark, ["X x x\nof the", "of -- the", "one", ""])
+    got = {(r.first_word, r.second_word): r["count"] for r in adjacent_words(lines, ["--"]).collect()}
+    assert got == {("x", "x"): 2, ("of", "the"): 2}
+
+
 def test_generator_is_reproducible_and_partition_free(spark):
     a = st.generate_stars(spark, 1000, seed=42, partitions=1).collect()
     b = st.generate_stars(spark, 1000, seed=42, partitions=9).collect()
