@@ -16,6 +16,7 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -40,7 +41,8 @@ class TreeCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf: int = 4096):
         encoding = tiktoken.Encoding("tree", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self._encode_part: Callable[[str], list[int]] = encoding.encode_ordinary
-        self._bytes_of = {rank: token for token, rank in ranks.items()}
+        self._bytes_of = np.empty(max(ranks.values()) + 1, dtype=object)
+        self._bytes_of[list(ranks.values())] = list(ranks)
         self._leaf = leaf
 
     def encode(self, text: str) -> list[int]:
@@ -86,13 +88,22 @@ class TreeCodec:
             n += 1
         return n
 
-    def decode(self, tokens: list[int]) -> bytes:
+    def decode(self, tokens: list[int] | np.ndarray) -> bytes:
         if len(tokens) <= self._leaf:
-            return b"".join(map(self._bytes_of.__getitem__, tokens))
+            return b"".join(self._bytes_of[np.asarray(tokens, dtype=np.int64)].tolist())
         middle = len(tokens) // 2
         return self.decode(tokens[:middle]) + self.decode(tokens[middle:])
 
 
+def _values(column: pa.Array) -> list:
+    """A column's values; lists of numbers as arrays, without an object for each number."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    numbers, ends = column.values.to_numpy(), column.offsets.to_numpy()
+    given = column.is_valid().to_pylist()
+    return [numbers[a:b] if ok else None for a, b, ok in zip(ends, ends[1:], given, strict=False)]
+
+
 def _map_rows(df: DataFrame, function: Callable[[], Callable], value: str, name: str, kind: DataType) -> DataFrame:
     """``df`` with the column ``name`` added: the result for each ``value``, null
     for null.  ``function`` is called once per task and gives what to apply."""
@@ -104,7 +115,7 @@ def _map_rows(df: DataFrame, function: Callable[[], Callable], value: str, name:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                made = [None if v is None else apply(v) for v in part.column(at).to_pylist()]
+                made = [None if v is None else apply(v) for v in _values(part.column(at))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, arrow)], names)
 
     return df.mapInArrow(run, StructType([*df.schema, StructField(name, kind)]))
@@ -115,7 +126,12 @@ def encode(docs: DataFrame, ranks_file: bytes, *, key: str = "doc_id", text: str
     ``tiktoken`` library gives them without special tokens; null for null."""
     data = docs.sparkSession.sparkContext.broadcast(ranks_file)
     texts = docs.select(key, text)
-    return _map_rows(texts, lambda: TreeCodec(read_ranks(data.value)).encode, text, "ids", ArrayType(IntegerType())).select(key, "ids")
+
+    def encoder() -> Callable[[str], np.ndarray]:
+        codec = TreeCodec(read_ranks(data.value))
+        return lambda t: np.array(codec.encode(t), dtype=np.int32)
+
+    return _map_rows(texts, encoder, text, "ids", ArrayType(IntegerType())).select(key, "ids")
 
 
 def decode(encoded: DataFrame, ranks_file: bytes, *, ids: str = "ids") -> DataFrame:
