@@ -2,27 +2,21 @@
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most ``k``
-  counters, so memory per task is ``O(k)`` whatever the number of distinct
-  items, and the partition summaries are added up by key with an ordinary
-  (partial + final) aggregation.  An item's summed counter undercounts it by
-  at most ``n / (k + 1)`` over ``n`` items in total.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k_accumulate``),
+  whose size depends on the error allowed and not on the data.  Sketches are
+  merged in two steps, so no task merges those of all partitions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.functions.worker import ship_by_value
-
-ship_by_value(__name__)
+# Groups in which the partitions' sketches are merged before the last merge.
+SKETCH_GROUPS = 256
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> DataFrame:
@@ -45,31 +39,6 @@ def approx_quantiles(
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], col: str, k: int) -> Iterator[pd.DataFrame]:
-    """Summarise one partition with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    whenever the summary holds more than ``k`` counters, the ``(k+1)``-th
-    largest value is subtracted from all and non-positive counters dropped.
-    A final row with a null item carries the partition's item total.
-    """
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        values = pdf[col].dropna()
-        total += int(len(values))
-        if values.empty:
-            continue
-        summary = summary.add(values.value_counts(sort=False), fill_value=0).astype("int64")
-        if len(summary) > k:
-            cut = np.partition(summary.to_numpy(), len(summary) - (k + 1))[len(summary) - (k + 1)]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    items = pd.DataFrame({"item": summary.index.astype(object), "weight": summary.to_numpy(dtype="int64")})
-    totals = pd.DataFrame({"item": [None], "weight": [total]})
-    yield pd.concat([items, totals], ignore_index=True)
-
-
 def heavy_hitters(
     df: DataFrame, col: str, name: str, support: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
@@ -77,18 +46,21 @@ def heavy_hitters(
     non-null values, with estimated counts (DOUBLE ``name``).
 
     Every item with count >= ``support * n`` is returned, none with count <
-    ``(support - error) * n``, and each estimate is within ``error * n`` of
-    the true count.  Empty input gives no rows.
+    ``(support - error) * n``, and each estimate is at least the true count and
+    at most ``error * n`` above it.  Empty input gives no rows.
     """
-    k = math.ceil(1.0 / error)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        partial(_misra_gries, col=col, k=k), schema="item string, weight bigint"
+    # A sketch that tracks t items is off by less than 2.7 / t of all values.
+    tracked = math.ceil(4 / error)
+    most = math.ceil(1 / (support - error))
+    items = df.select(F.col(col).cast("string").alias("item")).filter("item is not null")
+    parts = items.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("item").alias("n")
+    )
+    # Grouped by a constant, no input gives no row.
+    whole = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
     )
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias("weight"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("weight").alias("_n"), F.lit(1).alias("_one"))
-    candidates = merged.filter(F.col("item").isNotNull()).withColumn("_one", F.lit(1))
-    # ``total`` is exactly one row, so broadcasting it is always safe.
-    joined = candidates.join(F.broadcast(total), "_one")
-    return joined.filter(F.col("weight") >= F.lit(support - error) * F.col("_n")).select(
-        F.col("item").alias(col), F.col("weight").cast("double").alias(name)
+    found = whole.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("top"))
+    return found.filter(F.col("top.count") >= F.lit(support) * F.col("n")).select(
+        F.col("top.item").alias(col), F.col("top.count").cast("double").alias(name)
     )

@@ -11,25 +11,21 @@ batch never counts twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plover.functions.text import clean, physical_lines, tokens
-from plover.functions.worker import ship_by_value
+from plover.operators.citations import histogram
 from plover.operators.stars import closest_stars
 from plover.sources.edges import edges_lenient, parse_edges_strict
 from plover.sources.lines import LINE_COLUMNS
 from plover.sources.stars import STAR_SCHEMA, parse_star_lines
 from plover.streaming.sinks import KeyedUpdates, Snapshots
 
-ship_by_value(__name__)
-
 LINE_SCHEMA = "line_id BIGINT, path STRING, line STRING"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -176,27 +172,6 @@ def citation_counts_published(spark: SparkSession, paths: StreamPaths) -> DataFr
     return KeyedUpdates(paths.output, ["cited"]).current(spark, CITATION_COUNT_SCHEMA)
 
 
-def _in_degree_moves(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add this batch's non-null targets to the stored in-degree of one cited
-    group and emit ``(cited, old, new)`` when the group is new or changed."""
-    added = 0
-    for pdf in batches:
-        added += int(pdf["cited"].notna().sum())
-    old = int(state.get[0]) if state.exists else None
-    new = (old or 0) + added
-    if old is None or new != old:
-        state.update((new,))
-        yield pd.DataFrame(
-            {
-                "cited": pd.Series([key[0]], dtype=object),
-                "old": pd.Series([old], dtype="Int64"),
-                "new": pd.Series([new], dtype="Int64"),
-            }
-        )
-
-
 def citation_histogram_stream(
     lines: DataFrame,
     paths: StreamPaths,
@@ -207,49 +182,22 @@ def citation_histogram_stream(
     """Maintain the in-degree histogram over a stream of citation lines read
     leniently (null targets form one group of in-degree 0).
 
-    The state store keeps each cited group's in-degree; a batch emits the
-    groups that moved, and the published histogram is the previous one with
-    those moves applied (leave the old bucket, enter the new one, drop empty
-    buckets).  The histogram has one row per distinct in-degree, so it is
-    small and is republished whole after every batch.
+    The state store keeps each cited group's in-degree.  A batch publishes the
+    in-degrees that changed, next to ``paths.output``, and then the histogram of
+    all current ones; a patent thereby leaves its old bucket.  The histogram has
+    one row per distinct in-degree, so it is small.
     """
-    spark = lines.sparkSession
-    use_rocksdb_state(spark)
-    edges = edges_lenient(lines).select("cited")
-    moves = edges.groupBy("cited").applyInPandasWithState(
-        _in_degree_moves,
-        outputStructType="cited STRING, old BIGINT, new BIGINT",
-        stateStructType="n BIGINT",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    use_rocksdb_state(lines.sparkSession)
+    in_degrees = edges_lenient(lines).groupBy("cited").agg(F.count("cited").alias("num_citations"))
+    degrees = KeyedUpdates(f"{paths.output}_in_degrees", ["cited"])
     snapshots = Snapshots(paths.output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        steps = batch.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("new").alias("num_citations"), F.lit(1).alias("delta")),
-                    F.struct(F.col("old").alias("num_citations"), F.lit(-1).alias("delta")),
-                )
-            ).alias("m")
-        ).select("m.*")
-        deltas = (
-            steps.filter(F.col("num_citations").isNotNull())
-            .groupBy("num_citations")
-            .agg(F.sum("delta").alias("delta"))
-        )
-        previous = snapshots.before(batch.sparkSession, batch_id, HISTOGRAM_SCHEMA)
-        updated = previous.join(deltas, "num_citations", "full_outer").select(
-            "num_citations",
-            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
-            .cast("bigint")
-            .alias("count"),
-        )
-        snapshots.write(updated.filter(F.col("count") > 0), batch_id)
+        degrees.write(batch, batch_id)
+        snapshots.write(histogram(degrees.current(batch.sparkSession, CITATION_COUNT_SCHEMA)), batch_id)
 
     writer = (
-        moves.writeStream.outputMode("update")
+        in_degrees.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{paths.checkpoint}/histogram")
     )

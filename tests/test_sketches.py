@@ -37,15 +37,16 @@ def test_heavy_hitter_cited_bounds(spark, sf01):
         assert exact[p] - 0.0001 * n <= est <= exact[p] + 0.0001 * n
 
 
-def test_misra_gries_with_tiny_summaries_keeps_its_bound(spark):
-    # Made-up skewed items spread over many partitions; k = 10 counters each.
+def test_heavy_hitters_with_tiny_sketches_keep_their_bound(spark):
+    # Made-up skewed items spread over many partitions; 40 are tracked in each.
     items = spark.range(0, 20000, 1, 13).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("x"), (F.col("id") % 997).cast("string"))).alias("w")
     )
     got = {r.w: r.c for r in sk.heavy_hitters(items, "w", "c", support=0.2, error=0.1).collect()}
     hot = items.filter("w = 'hot'").count()
     assert set(got) == {"hot"}
-    assert hot - 0.1 * 20000 <= got["hot"] <= hot
+    assert hot <= got["hot"] <= hot + 0.1 * 20000
+    assert sk.heavy_hitters(items.filter("false"), "w", "c").collect() == []
 
 
 def test_distinct_estimates_within_five_percent(spark, sf01):
