@@ -1,7 +1,7 @@
-"""Iterative graph analytics over the citation graph: PageRank and weakly
-connected components.
+"""Iterative graph analytics over the citation graph: PageRank, weakly
+connected components and generations of citing patents.
 
-Both run as a loop of ordinary DataFrame jobs (join + aggregate per round).
+All run as a loop of ordinary DataFrame jobs (join + aggregate per round).
 Each round's vertex table is written as Parquet under a work folder and read
 back for the next round, which cuts the lineage (a lost executor only costs
 the current round) and lets a stopped run resume from its last finished
@@ -192,3 +192,35 @@ def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int |
     return v.join(found, "id", "left").select(
         F.col("id").alias("patent"), F.coalesce("component", "id").alias("component")
     )
+
+
+# --------------------------------------------------------------- generations
+
+
+def citing_generations(edges: DataFrame, root: str, work_path: str) -> DataFrame:
+    """Every patent that cites ``root`` directly or through others: ``patent``
+    and ``generation``, the fewest citations between them; ``root`` itself is 0.
+
+    One round finds one generation from the one before and writes it under
+    ``work_path``; a later call with the same folder resumes there.
+    """
+    spark = edges.sparkSession
+    work = work_path.rstrip("/")
+    rounds = f"{work}/generations"
+    last = _latest_round(spark, rounds)
+    if last is None:
+        edges.select("citing", "cited").distinct().write.mode("overwrite").parquet(f"{work}/edges")
+        spark.createDataFrame([(root,)], "patent STRING").write.mode("overwrite").parquet(f"{rounds}/round=0")
+        last = 0
+    links = spark.read.parquet(f"{work}/edges")
+
+    def reached() -> DataFrame:
+        return spark.read.schema("patent STRING, round INT").parquet(rounds)
+
+    for r in count(last + 1):
+        before = reached().filter(F.col("round") == r - 1).select(F.col("patent").alias("cited"))
+        citing = links.join(before, "cited").select(F.col("citing").alias("patent")).distinct()
+        known = reached().filter(F.col("round") < r).select("patent")
+        citing.join(known, "patent", "left_anti").write.mode("overwrite").parquet(f"{rounds}/round={r}")
+        if spark.read.schema("patent STRING").parquet(f"{rounds}/round={r}").isEmpty():
+            return reached().select("patent", F.col("round").alias("generation"))

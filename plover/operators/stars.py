@@ -1,4 +1,4 @@
-"""Star catalogue operators: nearest stars and a reproducible generator."""
+"""Star catalogue operators: nearest stars, conflicting entries and a reproducible generator."""
 
 from __future__ import annotations
 
@@ -24,6 +24,14 @@ def closest_stars(stars: DataFrame, k: int = 100) -> DataFrame:
     return top_k_stars(stars, k).select("name", "distance")
 
 
+def name_conflicts(stars: DataFrame) -> DataFrame:
+    """``name`` and ``distances`` (ascending) of stars listed with more than one
+    distance; null names and distances say nothing."""
+    known = stars.filter(F.col("name").isNotNull() & F.col("distance").isNotNull())
+    found = known.groupBy("name").agg(F.array_sort(F.collect_set("distance")).alias("distances"))
+    return found.filter(F.size("distances") > 1)
+
+
 def _hash_hex(seed: int, tag: str, row_id: Column) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), row_id.cast("string")))
 

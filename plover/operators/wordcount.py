@@ -104,3 +104,26 @@ def adjacent_words(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
     pairs = F.arrays_zip(F.slice("w", 1, n).alias("first_word"), F.slice("w", 2, n).alias("second_word"))
     found = words.select(F.explode_outer(pairs).alias("p")).filter("p is not null").select("p.*")
     return found.groupBy("first_word", "second_word").agg(F.count("*").alias("count"))
+
+
+def words_by_file(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """``path``, ``word``, ``count``: occurrences of every cleaned word in every file."""
+    physical = lines.select("path", F.explode(physical_lines("line")).alias("line"))
+    words = physical.select("path", F.explode(tokens(clean("line", patterns))).alias("word"))
+    return words.groupBy("path", "word").agg(F.count("*").alias("count"))
+
+
+def inverted_index(counts: DataFrame) -> DataFrame:
+    """``word`` and ``files``: an array of ``path`` and ``count``, ordered by
+    path bytes.  ``counts`` is the result of :func:`words_by_file`."""
+    return counts.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("path", "count"))).alias("files"))
+
+
+def tf_idf(counts: DataFrame, n_files: int) -> DataFrame:
+    """``counts`` of :func:`words_by_file` with a ``weight``: the word's share of
+    the file's tokens times the logarithm of ``n_files`` over the files that have
+    the word."""
+    totals = counts.groupBy("path").agg(F.sum("count").alias("_tokens"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("_files"))
+    weight = F.col("count") / F.col("_tokens") * F.ln(F.lit(n_files) / F.col("_files"))
+    return counts.join(totals, "path").join(spread, "word").select("path", "word", "count", weight.alias("weight"))

@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover import submit
 from plover.operators import citations as cit
 from plover.operators import graph
 from plover.operators import sketches as sk
@@ -187,6 +188,27 @@ def reconcile_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cit.compare_counts(merge_citation_counts(spark, folder), citation_counts(spark, folder))
 
 
+def submitted_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch jobs as the submit command does and report what each read,
+    refused and wrote."""
+    base = run_dir(spark, "submitted_jobs")
+    # The command takes a pattern file; the patterns are stored as a table.
+    patterns = skip_pattern_table(spark, folder).coalesce(1).sortWithinPartitions("seq")
+    patterns.select("pattern").write.text(f"{base}/skip_patterns")
+    inputs = {
+        "word_count": ["text_lines"],
+        "word_count_cleaned": ["text_lines", "--skip-patterns", f"{base}/skip_patterns"],
+        "citing_lists": ["citation_lines"],
+        "citation_counts": ["citation_lines"],
+        "histogram_from_counts": ["count_lines"],
+    }
+    reports = [
+        submit.run(spark, [job, f"{folder.rstrip('/')}/{name}.parquet", f"{base}/{job}", "--table", *options])
+        for job, (name, *options) in inputs.items()
+    ]
+    return spark.createDataFrame(reports, "job STRING, records BIGINT, rejected BIGINT, written BIGINT")
+
+
 # ------------------------------------------------------------------ text
 
 
@@ -265,6 +287,19 @@ def word_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return wc.adjacent_words(lines(spark, folder, "text_lines"), patterns)
 
 
+def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every cleaned word the files it occurs in, with its count in each."""
+    patterns = skip_patterns(spark, folder)
+    return wc.inverted_index(wc.words_by_file(lines(spark, folder, "text_lines"), patterns))
+
+
+def word_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
+    """How typical every cleaned word is of every file it occurs in."""
+    patterns = skip_patterns(spark, folder)
+    text = lines(spark, folder, "text_lines")
+    return wc.tf_idf(wc.words_by_file(text, patterns), text.select("path").distinct().count())
+
+
 def heavy_hitter_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     patterns = skip_patterns(spark, folder)
     physical = lines(spark, folder, "text_lines").select(F.explode(wc.physical_lines("line")).alias("line"))
@@ -297,6 +332,11 @@ def top_k_stars(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return st.top_k_stars(star_rows(spark, folder), k)
 
 
+def star_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars listed with more than one distance."""
+    return st.name_conflicts(star_rows(spark, folder))
+
+
 def export_stars_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stars as Ctrl-A lines and return the written lines."""
     target = f"{run_dir(spark, 'export_stars_delimited')}/stars"
@@ -383,3 +423,15 @@ def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weakly connected components of the strict citation graph."""
     edges = _strict_edges(spark, folder, "citation_components")
     return graph.connected_components(edges, f"{run_dir(spark, 'citation_components')}/rounds")
+
+
+def citation_generations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All patents that lead to ``root`` by citations, with the fewest steps;
+    by default ``root`` is the most cited patent.  Empty ids name no patent."""
+    edges = _strict_edges(spark, folder, "citation_generations").filter("citing != '' and cited != ''")
+    if root is None:
+        most = cit.most_cited(cit.citation_counts(edges), 1).first()
+        if most is None:
+            return spark.createDataFrame([], "patent STRING, generation INT")
+        root = most["cited"]
+    return graph.citing_generations(edges, root, run_dir(spark, "citation_generations"))

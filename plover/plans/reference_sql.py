@@ -202,6 +202,22 @@ WORD_FREQUENCY_HISTOGRAM_SQL = f"""WITH RECURSIVE {_PHYSICAL}, {_PATTERNS}, {_cl
 counts AS ({_count('clean')})
 SELECT count, count(*)::BIGINT AS words FROM counts GROUP BY count"""
 
+_WORDS_BY_FILE = r"""by_file AS (
+  SELECT path, word, count(*)::BIGINT AS count
+  FROM (SELECT path, unnest(regexp_extract_all(clean.line, '[^ \t\n\r\f]+')) AS word
+        FROM clean JOIN text_lines USING (line_id))
+  GROUP BY path, word
+)"""
+
+INVERTED_INDEX_SQL = f"""WITH RECURSIVE {_PHYSICAL}, {_PATTERNS}, {_cleaned(True)}, {_WORDS_BY_FILE}
+SELECT word, list({{'path': path, 'count': count}} ORDER BY path) AS files FROM by_file GROUP BY word"""
+
+WORD_TF_IDF_SQL = f"""WITH RECURSIVE {_PHYSICAL}, {_PATTERNS}, {_cleaned(True)}, {_WORDS_BY_FILE}
+SELECT path, word, count,
+       count / sum(count) OVER (PARTITION BY path)
+       * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM by_file"""
+
 SPLIT_LINES_SQL = f"WITH {_PHYSICAL} SELECT line_id, line_no::INTEGER AS line_no, line FROM physical"
 
 TOKENIZE_LINES_SQL = r"""
@@ -237,3 +253,8 @@ FROM stars QUALIFY rank <= 100"""
 
 EXPORT_STARS_DELIMITED_SQL = f"""WITH {_STARS}
 SELECT coalesce(name, '\\N') || chr(1) || coalesce(distance::VARCHAR, '\\N') AS line FROM stars"""
+
+STAR_NAME_CONFLICTS_SQL = f"""WITH {_STARS}
+SELECT name, list(DISTINCT distance ORDER BY distance) AS distances
+FROM stars WHERE name IS NOT NULL AND distance IS NOT NULL
+GROUP BY name HAVING count(DISTINCT distance) > 1"""

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from plover.operators.graph import NotConverged, connected_components, pagerank
+from plover.operators.graph import NotConverged, citing_generations, connected_components, pagerank
 from plover.plans import queries as q
 from plover.sources.edges import edges_strict
 
@@ -123,3 +123,13 @@ def test_half_written_round_is_redone(spark, scratch_dir):
     assert not os.path.exists(f"{rounds}/round={last + 1}/_SUCCESS")
     again = {r.patent: r.rank for r in pagerank(edges, work).collect()}
     assert set(again) == set(whole)
+
+
+def test_generations_take_the_shortest_way_through_cycles(spark, scratch_dir):
+    # d reaches a in one step and in three; a and b cite each other; x and y lead elsewhere.
+    edges = [("b", "a"), ("c", "b"), ("d", "c"), ("d", "a"), ("e", "d"), ("a", "b"), ("a", "a"), ("e", "d"), ("x", "y"), ("a", "x")]
+    df = spark.createDataFrame(edges, "citing string, cited string")
+    path = os.path.join(scratch_dir, "generations")
+    want = {"a": 0, "b": 1, "d": 1, "c": 2, "e": 2}
+    for _ in range(2):  # the second call goes on from what the first one wrote
+        assert {r.patent: r.generation for r in citing_generations(df, "a", path).collect()} == want

@@ -37,6 +37,9 @@ CASES = {
     "split_lines": (q.split_lines, ref.SPLIT_LINES_SQL),
     "tokenize_lines": (q.tokenize_lines, ref.TOKENIZE_LINES_SQL),
     "read_skip_patterns": (q.read_skip_patterns, ref.READ_SKIP_PATTERNS_SQL),
+    "inverted_index": (q.inverted_index, ref.INVERTED_INDEX_SQL),
+    "word_tf_idf": (q.word_tf_idf, ref.WORD_TF_IDF_SQL),
+    "star_name_conflicts": (q.star_name_conflicts, ref.STAR_NAME_CONFLICTS_SQL),
     "convert_table": (q.convert_table, ref.CONVERT_TABLE_SQL),
     "closest_stars": (q.closest_stars, ref.CLOSEST_STARS_SQL),
     "top_k_stars": (q.top_k_stars, ref.TOP_K_STARS_SQL),
