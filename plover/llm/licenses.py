@@ -99,15 +99,18 @@ def find_licenses(text: str | None, templates: Prepared, known: set[Pair], thres
     starts = [0, *ends[:-1]]
     widest = (2 - threshold) / threshold * max(n for _, _, n in templates)
     found = []
-    for i, start in enumerate(starts):
-        if not lines[i] or shared[max(start, ends[i] - 1)] == shared[start] and len(lines[i]) > 1:
+    filled = [i for i, line in enumerate(lines) if line]
+    for nth, i in enumerate(filled):
+        start = starts[i]
+        if shared[max(start, ends[i] - 1)] == shared[start] and len(lines[i]) > 1:
             continue  # a run that starts with nothing in common is better without that line
-        for j in range(i, len(lines)):
+        for k in range(nth, len(filled)):
+            j = filled[k]
             size = ends[j] - 1 - start
             if size > widest:
                 break
             common = shared[ends[j] - 1] - shared[start] if size > 0 else 0
-            if not lines[j] or 2 * common < threshold * size:
+            if 2 * common < threshold * size:
                 continue
             run = None
             for name, template, n in templates:

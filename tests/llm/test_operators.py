@@ -166,6 +166,7 @@ def test_license_notices(spark, odd_docs):
     texts = {
         "plain": ("Some words.\nReleased under the MIT license!\nMore words.", [("MIT", 1, 1)]),
         "split": ("Redistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:", [("BSD", 0, 1)]),
+        "spaced": ("Words.\nLicensed under\n\n\nCC BY 4.0.\n\nWords.", [("CC-BY-4.0", 1, 4)]),
         "talk": ("The licence of the town was under review by the general public.", []),
     }
     df = spark.createDataFrame([(k, t) for k, (t, _) in texts.items()], "name string, text string")
