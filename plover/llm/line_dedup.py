@@ -5,7 +5,8 @@ them: a rolling hash over neighbouring line hashes decides.  A passage is thus
 cut the same way wherever it stands, and inserting lines elsewhere shifts
 nothing.  A line long enough to be a passage is a chunk by itself.  Chunks found
 more than once are removed everywhere but at their first place, once their
-bytes have been compared.
+bytes have been compared.  Only neighbouring ones that make a passage together
+go, so a document keeps a short phrase that others happen to have too.
 
 Everything here is built from DataFrame functions.
 """
@@ -16,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from plover.session import run_dir
 
@@ -28,21 +30,23 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def chunks_of(text: Column | str, long_line: int, mean_lines: int) -> Column:
     """The lines of a text in chunks, in order: an array of structs of ``text``
-    and whether it is enough of a ``passage`` to be removed."""
+    and its number of ``words``, 0 for blank lines."""
 
     def words(line: Column) -> Column:
-        return 1 + F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.when(F.trim(line) == "", 0).otherwise(1 + spaces)
 
     def chunks(lines: Column, marks: Column) -> Column:
         def starts_at(i: Column) -> Column:
             here, before = marks[i], F.get(marks, i - 1)
             long_here = (here["words"] >= long_line) | (before["words"] >= long_line)
-            return (i == 0) | long_here | (F.pmod(F.xxhash64(before["hash"], here["hash"]), F.lit(mean_lines)) == 0)
+            chosen = F.pmod(F.xxhash64(before["hash"], here["hash"]), F.lit(mean_lines)) == 0
+            return (i == 0) | long_here | (chosen & (before["words"] > 0))
 
         def chunk(starts: Column, start: Column, k: Column) -> Column:
             n = F.coalesce(F.get(starts, k + 1), F.size(lines)) - start
-            passage = (n > 1) | (marks[start]["words"] >= long_line)
-            return F.struct(F.array_join(F.slice(lines, start + 1, n), "\n").alias("text"), passage.alias("passage"))
+            total = F.aggregate(F.slice(marks, start + 1, n), F.lit(0), lambda all_, m: all_ + m["words"])
+            return F.struct(F.array_join(F.slice(lines, start + 1, n), "\n").alias("text"), total.alias("words"))
 
         places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), starts_at)
         return _once(places, lambda starts: F.transform(starts, lambda start, k: chunk(starts, start, k)))
@@ -55,14 +59,22 @@ def chunks_of(text: Column | str, long_line: int, mean_lines: int) -> Column:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", long_line: int = 50, mean_lines: int = 3
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    long_line: int = 50,
+    mean_lines: int = 3,
+    min_words: int = 25,
 ) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the column
     ``removed_chunks`` added (replaced if there is one).
 
-    A passage is a chunk of two or more lines, or one line of ``long_line`` or
-    more words; chunks have ``mean_lines`` short lines on average.  The first
-    place is the one with the smallest key.  Rows whose key or text is null stay
+    A passage is one or more repeated chunks in a row with ``min_words`` or more
+    words.  A line of ``long_line`` or more words is one chunk; others have
+    ``mean_lines`` lines on average.  As a chunk at the edge of a passage may
+    also hold lines that are not repeated, ``min_words`` is well below the length
+    of the passages to be found.  The first place is the one with the smallest key.  Rows whose key or text is null stay
     as they are; rows repeated entirely count as one row and stay alike; a text
     made of repeated passages becomes empty.
     """
@@ -76,8 +88,8 @@ def remove_repeated_passages(
             content.alias("content"),
             F.posexplode_outer(chunks_of(text, long_line, mean_lines)).alias("place", "chunk"),
         )
-        .filter("chunk.passage")
-        .select(F.xxhash64("chunk.text").alias("hash"), "key", "content", "place", "chunk.text")
+        .filter("chunk.words > 0")
+        .select(F.xxhash64("chunk.text").alias("hash"), "key", "content", "place", "chunk.words", "chunk.text")
     )
     chunks.drop("text").write.parquet(f"{work}/chunks")
     places = spark.read.parquet(f"{work}/chunks")
@@ -92,7 +104,15 @@ def remove_repeated_passages(
         .filter("equal")
     )
     later = places.join(repeated.join(proven.select("hash"), "hash", "left_semi"), "hash").filter(place != F.col("first"))
-    drop = later.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(F.collect_set("place").alias("_drop"))
+    # Neighbouring places are as far apart as their ranks, so the difference tells runs apart.
+    nth = F.dense_rank().over(Window.partitionBy("key", "content").orderBy("place"))
+    runs = later.withColumn("run", F.col("place") - nth).groupBy("key", "content", "run")
+    passages = runs.agg(F.collect_set(F.struct("place", "words")).alias("chunks")).filter(
+        F.aggregate("chunks", F.lit(0), lambda total, c: total + c["words"]) >= min_words
+    )
+    drop = passages.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(
+        F.flatten(F.collect_list("chunks.place")).alias("_drop")
+    )
     # The row stands in a struct, so its columns cannot clash with those above.
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     joined = rows.join(drop, (rows["key"] == drop["_key"]) & (F.xxhash64(rows["text"]) == drop["_content"]), "left")

@@ -226,6 +226,16 @@ def test_repeated_passages_stay_once(spark, odd_docs, no_docs):
     assert line_dedup.remove_repeated_passages(no_docs).collect() == []
 
 
+def test_only_repeats_as_long_as_a_passage_go(spark):
+    two_lines, phrase = f"{prose(1, 20)}\n{prose(2, 45)}", f"{prose(3, 4)}\n{prose(4, 5)}"
+    rows = [(i, f"{prose(100 + i, 55)}\n{two_lines}\n{prose(200 + i, 55)}\n{phrase}") for i in range(4)]
+    rows.append((9, f"{phrase}\n\n{prose(5, 55)}"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got.pop(0) == rows[0][1] and got.pop(9) == rows[4][1]
+    assert got == {i: f"{prose(100 + i, 55)}\n{prose(200 + i, 55)}\n{phrase}" for i in range(1, 4)}
+
+
 @pytest.mark.parametrize("compared", [8, 32])
 def test_close_fingerprints_are_connected(spark, scratch_dir, compared):
     rng = random.Random(3)
