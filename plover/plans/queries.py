@@ -31,7 +31,7 @@ from plover.sources.patterns import collect_patterns, distinct_patterns, validat
 from plover.sources.quarantine import accepted, quarantine
 from plover.sources.sequence import read_sequence_lines, write_sequence_file
 from plover.sources.stars import parse_star_lines
-from plover.sources.tables import create_database, external_table
+from plover.sources.tables import create_database, declare_external_tables, external_table, null_counts
 from plover.streaming import jobs as sj
 
 
@@ -85,6 +85,15 @@ def read_edges_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return external_table(edges_lenient(lines(spark, folder, "citation_lines")), "patent_citations_lenient")
 
 
+def external_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the citation and star files as tables that every session can
+    query by name, and count the values that read as null."""
+    database, base = _database(spark, folder), folder.rstrip("/")
+    names = declare_external_tables(spark, database, f"{base}/citation_lines.parquet", f"{base}/star_lines.parquet")
+    citations, stars = (null_counts(spark.table(f"{database}.{name}"), name) for name in names)
+    return citations.unionByName(stars)
+
+
 def citing_lists(spark: SparkSession, folder: str) -> DataFrame:
     return cit.citing_lists(_strict_edges(spark, folder, "citing_lists"))
 

@@ -258,3 +258,9 @@ STAR_NAME_CONFLICTS_SQL = f"""WITH {_STARS}
 SELECT name, list(DISTINCT distance ORDER BY distance) AS distances
 FROM stars WHERE name IS NOT NULL AND distance IS NOT NULL
 GROUP BY name HAVING count(DISTINCT distance) > 1"""
+
+EXTERNAL_TABLES_SQL = f"""WITH {_STARS}, edges AS ({READ_EDGES_LENIENT_SQL})
+SELECT 'patent_citations' AS table_name, 'citing' AS column_name, count(*) AS row_count, count(*) - count(citing) AS null_count FROM edges
+UNION ALL SELECT 'patent_citations', 'cited', count(*), count(*) - count(cited) FROM edges
+UNION ALL SELECT 'tmp_stars_data', 'name', count(*), count(*) - count(name) FROM stars
+UNION ALL SELECT 'tmp_stars_data', 'distance', count(*), count(*) - count(distance) FROM stars"""

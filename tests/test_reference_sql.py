@@ -12,6 +12,7 @@ from .compare import assert_same_rows, duck
 CASES = {
     "read_edges_strict": (q.read_edges_strict, ref.READ_EDGES_STRICT_SQL),
     "read_edges_lenient": (q.read_edges_lenient, ref.READ_EDGES_LENIENT_SQL),
+    "external_tables": (q.external_tables, ref.EXTERNAL_TABLES_SQL),
     "citing_lists": (q.citing_lists, ref.CITING_LISTS_SQL),
     "citing_lists_array": (q.citing_lists_array, ref.CITING_LISTS_ARRAY_SQL),
     "citation_counts": (q.citation_counts, ref.CITATION_COUNTS_SQL),
@@ -54,7 +55,7 @@ def test_matches_reference_sql(spark, sf01, name):
     assert_same_rows(query(spark, sf01), duck(sf01), sql)
 
 
-@pytest.mark.parametrize("name", ["word_count_cleaned", "citation_histogram", "read_edges_strict", "convert_table", "histogram_from_counts"])
+@pytest.mark.parametrize("name", ["word_count_cleaned", "citation_histogram", "read_edges_strict", "convert_table", "external_tables", "histogram_from_counts"])
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd), duck(odd), sql)

@@ -37,3 +37,13 @@ def test_stored_tables_are_managed(spark, sf001):
     kinds = {t.name: t.tableType for t in spark.catalog.listTables(database)}
     assert kinds["stars_data"] == "MANAGED"
     assert os.path.isdir(sf001)
+
+
+def test_external_tables_outlive_the_session_and_leave_their_files(spark, sf001):
+    q.external_tables(spark, sf001)
+    name = f"{q._database(spark, sf001)}.patent_citations"
+    lines = spark.read.parquet(f"{sf001}/citation_lines.parquet").count()
+    other = spark.newSession()
+    assert other.table(name).columns == ["citing", "cited"] and other.table(name).count() == lines
+    other.sql(f"DROP VIEW {name}")
+    assert spark.read.parquet(f"{sf001}/citation_lines.parquet").count() == lines
