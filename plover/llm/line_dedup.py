@@ -1,12 +1,11 @@
 """Removing passages that repeat across documents.
 
-Lines are grouped into chunks whose boundaries depend only on the lines around
-them: a rolling hash over neighbouring line hashes decides.  A passage is thus
-cut the same way wherever it stands, and inserting lines elsewhere shifts
-nothing.  A line long enough to be a passage is a chunk by itself.  Chunks found
-more than once are removed everywhere but at their first place, once their
-bytes have been compared.  Only neighbouring ones that make a passage together
-go, so a document keeps a short phrase that others happen to have too.
+A passage is made of whole lines.  Every two neighbouring lines are looked up
+together, and a line long enough to be a passage also alone.  What is found more
+than once is marked everywhere but at its first place, once its bytes have been
+compared.  Marked lines in a row make a run with exact edges, whatever stands
+around it.  Only runs with enough words go, so a document keeps a short phrase
+that others happen to have too.
 
 Everything here is built from DataFrame functions.
 """
@@ -28,96 +27,88 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def chunks_of(text: Column | str, long_line: int, mean_lines: int) -> Column:
-    """The lines of a text in chunks, in order: an array of structs of ``text``
-    and its number of ``words``, 0 for blank lines."""
+def chunks_of(text: Column | str) -> Column:
+    """The lines of a text in order, each with the blank lines after it.  Only
+    the first can be blank."""
+    return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
-    def words(line: Column) -> Column:
+
+def _line(chunk: Column) -> Column:
+    return F.substring_index(chunk, "\n", 1)
+
+
+def _marks(text: Column | str) -> Column:
+    """For every chunk the ``hash`` of its line and its number of ``words``, and
+    both for the next one as ``next``."""
+
+    def mark(chunk: Column) -> Column:
+        line = _line(chunk)
         spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        return F.when(F.trim(line) == "", 0).otherwise(1 + spaces)
-
-    def chunks(lines: Column, marks: Column) -> Column:
-        def starts_at(i: Column) -> Column:
-            here, before = marks[i], F.get(marks, i - 1)
-            long_here = (here["words"] >= long_line) | (before["words"] >= long_line)
-            chosen = F.pmod(F.xxhash64(before["hash"], here["hash"]), F.lit(mean_lines)) == 0
-            return (i == 0) | long_here | (chosen & (before["words"] > 0))
-
-        def chunk(starts: Column, start: Column, k: Column) -> Column:
-            n = F.coalesce(F.get(starts, k + 1), F.size(lines)) - start
-            total = F.aggregate(F.slice(marks, start + 1, n), F.lit(0), lambda all_, m: all_ + m["words"])
-            return F.struct(F.array_join(F.slice(lines, start + 1, n), "\n").alias("text"), total.alias("words"))
-
-        places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), starts_at)
-        return _once(places, lambda starts: F.transform(starts, lambda start, k: chunk(starts, start, k)))
-
-    def marked(lines: Column) -> Column:
-        marks = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), words(x).alias("words")))
-        return _once(marks, lambda m: chunks(lines, m))
-
-    return _once(F.split(text, "\n"), marked)
-
-
-def remove_repeated_passages(
-    docs: DataFrame,
-    *,
-    key: str = "doc_id",
-    text: str = "text",
-    long_line: int = 50,
-    mean_lines: int = 3,
-    min_words: int = 25,
-) -> DataFrame:
+        return F.struct(F.xxhash64(line).alias("hash"), F.when(F.trim(line) == "", 0).otherwise(1 + spaces).alias("words"))
+
+    def with_next(marks: Column) -> Column:
+        return F.transform(marks, lambda m, i: F.struct(m["hash"].alias("hash"), m["words"].alias("words"), F.get(marks, i + 1).alias("next")))
+
+    return _once(F.transform(chunks_of(text), mark), with_next)
+
+
+def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the column
-    ``removed_chunks`` added (replaced if there is one).
-
-    A passage is one or more repeated chunks in a row with ``min_words`` or more
-    words.  A line of ``long_line`` or more words is one chunk; others have
-    ``mean_lines`` lines on average.  As a chunk at the edge of a passage may
-    also hold lines that are not repeated, ``min_words`` is well below the length
-    of the passages to be found.  The first place is the one with the smallest key.  Rows whose key or text is null stay
-    as they are; rows repeated entirely count as one row and stay alike; a text
-    made of repeated passages becomes empty.
+    ``removed_chunks`` added (replaced if there is one): the number of lines
+    taken out, not counting blank ones.
+
+    A passage is one or more repeated lines in a row with ``min_words`` or more
+    words; blank lines between them do not matter.  The first place is the one
+    with the smallest key.  Rows whose key or text is null stay as they are; rows
+    repeated entirely count as one row and stay alike; a text made of repeated
+    passages becomes empty.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "passages")
-    content = F.xxhash64(text)
     known = docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-    chunks = (
-        known.select(
-            F.col(key).alias("key"),
-            content.alias("content"),
-            F.posexplode_outer(chunks_of(text, long_line, mean_lines)).alias("place", "chunk"),
-        )
-        .filter("chunk.words > 0")
-        .select(F.xxhash64("chunk.text").alias("hash"), "key", "content", "place", "chunk.words", "chunk.text")
-    )
-    chunks.drop("text").write.parquet(f"{work}/chunks")
-    places = spark.read.parquet(f"{work}/chunks")
+    known.select(
+        F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(_marks(text)).alias("place", "line")
+    ).filter("line.words > 0").select("key", "content", "place", "line.*").write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    # A long line is a pair with itself.  Two long ones need no pair, as each is found alone.
+    long, long_next = F.col("words") >= min_words, F.col("next.words") >= min_words
+    alone = F.when(long, F.struct(F.col("hash").alias("a"), F.col("hash").alias("b"), F.lit(None).cast("int").alias("more")))
+    both = F.when(~(long & long_next), F.struct(F.col("hash").alias("a"), F.col("next.hash").alias("b"), F.col("next.words").alias("more")))
+    pairs = lines.select("key", "content", "place", "words", F.explode(F.array_compact(F.array(alone, both))).alias("pair"))
+    pairs = pairs.select("key", "content", "place", "words", "pair.*")
     place = F.struct("key", "content", "place")
-    repeated = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
-    # Equal hashes are believed only where the smallest and largest text are the same bytes.
-    proven = (
-        chunks.select("hash", "text")
-        .join(repeated.select("hash"), "hash", "left_semi")
+    found = pairs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    found.drop("last").write.parquet(f"{work}/repeated")  # it is needed twice
+    repeated = spark.read.parquet(f"{work}/repeated")
+    # Equal hashes are believed only where the smallest and largest line are the same bytes.
+    texts = known.select(F.explode(F.transform(chunks_of(text), _line)).alias("line")).select(F.xxhash64("line").alias("hash"), "line")
+    doubtful = (
+        texts.join(repeated.select(F.explode(F.array("a", "b")).alias("hash")), "hash", "left_semi")
         .groupBy("hash")
-        .agg((F.min("text") == F.max("text")).alias("equal"))
-        .filter("equal")
+        .agg((F.min("line") != F.max("line")).alias("differ"))
+        .filter("differ")
+        .select("hash")
     )
-    later = places.join(repeated.join(proven.select("hash"), "hash", "left_semi"), "hash").filter(place != F.col("first"))
+    later = pairs.join(repeated, ["a", "b"]).filter(place != F.col("first"))
+    for side in ("a", "b"):  # different lines with one hash are so rare that their list is tiny
+        later = later.join(F.broadcast(doubtful.withColumnRenamed("hash", side)), side, "left_anti")
+    second = F.when(F.col("more").isNotNull(), F.struct((F.col("place") + 1).alias("place"), F.col("more").alias("words")))
+    marked = later.select("key", "content", F.explode(F.array_compact(F.array(F.struct("place", "words"), second))).alias("line"))
+    marked = marked.select("key", "content", "line.*")
     # Neighbouring places are as far apart as their ranks, so the difference tells runs apart.
     nth = F.dense_rank().over(Window.partitionBy("key", "content").orderBy("place"))
-    runs = later.withColumn("run", F.col("place") - nth).groupBy("key", "content", "run")
-    passages = runs.agg(F.collect_set(F.struct("place", "words")).alias("chunks")).filter(
-        F.aggregate("chunks", F.lit(0), lambda total, c: total + c["words"]) >= min_words
+    runs = marked.withColumn("run", F.col("place") - nth).groupBy("key", "content", "run")
+    passages = runs.agg(F.collect_set(F.struct("place", "words")).alias("lines")).filter(
+        F.aggregate("lines", F.lit(0), lambda total, x: total + x["words"]) >= min_words
     )
     drop = passages.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(
-        F.flatten(F.collect_list("chunks.place")).alias("_drop")
+        F.flatten(F.collect_list("lines.place")).alias("_drop")
     )
     # The row stands in a struct, so its columns cannot clash with those above.
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     joined = rows.join(drop, (rows["key"] == drop["_key"]) & (F.xxhash64(rows["text"]) == drop["_content"]), "left")
-    kept = F.filter(chunks_of("text", long_line, mean_lines), lambda c, i: ~F.array_contains("_drop", i))
-    shorter = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
+    kept = F.filter(chunks_of("text"), lambda c, i: ~F.array_contains("_drop", i))
+    shorter = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.coalesce(F.array_size("_drop"), F.lit(0))
     columns = [shorter.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
     return joined.select(*columns, removed.alias("removed_chunks"))

@@ -219,7 +219,7 @@ def test_repeated_passages_stay_once(spark, odd_docs, no_docs):
     for i in range(1, 5):
         assert got[i] == f"{prose(100 + i, 12)}\n{prose(200 + i, 12)}"
     for i in (11, 12):
-        assert len(got[i].split("\n")) < 12 and prose(300 + i - 10, 8) in got[i]
+        assert got[i] == f"{prose(300 + i - 10, 8)}\n{prose(400 + i - 10, 8)}"
     odd = line_dedup.remove_repeated_passages(odd_docs)
     assert Counter((r.doc_id, r.text) for r in odd.collect()) == Counter((r.doc_id, r.text) for r in odd_docs.collect())
     assert odd.columns == [*odd_docs.columns, "removed_chunks"]
@@ -236,6 +236,19 @@ def test_only_repeats_as_long_as_a_passage_go(spark):
     assert got == {i: f"{prose(100 + i, 55)}\n{prose(200 + i, 55)}\n{phrase}" for i in range(1, 4)}
 
 
+def test_passages_of_a_few_short_lines_go_whole(spark):
+    rows, left = [], {}
+    for n in range(2, 7):
+        passage = [prose(1000 * n + k, 60 // n) for k in range(n)]
+        for i in range(10):
+            before, after = prose(100 * n + i, 6 + i), prose(100 * n + 50 + i, 9)
+            gap = "\n\n" if i % 3 == 2 else "\n"
+            rows.append((100 * n + i, f"{before}\n{gap.join(passage)}\n{after}"))
+            left[100 * n + i] = f"{before}\n{after}" if i else rows[-1][1]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()} == left
+
+
 @pytest.mark.parametrize("compared", [8, 32])
 def test_close_fingerprints_are_connected(spark, scratch_dir, compared):
     rng = random.Random(3)
