@@ -1,18 +1,18 @@
 """Finding licence notices in documents.
 
-Texts are reduced to lower-case words.  A run of whole lines is compared with a
-licence template by the Dice coefficient of their word pairs: twice the pairs
-they share over the pairs they have.  A run can only reach the threshold if its
-size is within bounds that follow from the template's, and if it holds enough
-pairs that occur in any template at all; nothing else is compared.
+Texts are reduced to lower-case words, wherever their lines end.  A stretch of
+words is compared with a licence template by the Dice coefficient of their word
+pairs: twice the pairs they share over the pairs they have.  A stretch can only
+reach the threshold if its size is within bounds that follow from the template's
+and if it shares enough pairs, which a window of the largest size that slides
+over the text tells; nothing else is compared.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -72,11 +72,6 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def dice(a: Counter[Pair], b: Counter[Pair]) -> float:
-    total = a.total() + b.total()
-    return 2 * (a & b).total() / total if total else 0.0
-
-
 def prepare(templates: dict[str, list[str]]) -> Prepared:
     made = []
     for name, texts in templates.items():
@@ -86,43 +81,77 @@ def prepare(templates: dict[str, list[str]]) -> Prepared:
     return made
 
 
-def find_licenses(text: str | None, templates: Prepared, known: set[Pair], threshold: float) -> list[tuple]:
-    """Matches ``(license, score, first line, last line)`` in line order; of
-    overlapping ones the best stays, then the shortest."""
-    lines = [words_of(x) for x in (text or "").split("\n")]
-    words = [w for line in lines for w in line]
+def places_in(templates: Prepared) -> dict[Pair, list[int]]:
+    """The numbers of the templates that each word pair occurs in."""
+    places = defaultdict(list)
+    for k, (_, pairs, _) in enumerate(templates):
+        for pair in pairs:
+            places[pair].append(k)
+    return dict(places)
+
+
+def _stretches(pairs: list[Pair], hits: list[int], template: Counter[Pair], n: int, threshold: float) -> list[tuple]:
+    """Stretches ``(score, shared pairs, first pair, last pair)`` that reach the
+    threshold, the best for each start.  ``hits`` are the places of the
+    template's pairs; a best stretch starts and ends with one."""
+    least, widest = threshold * n / (2 - threshold), (2 - threshold) / threshold * n
+    found = []
+    inside: Counter[Pair] = Counter()
+    shared = end = 0
+    for k, start in enumerate(hits):
+        while end < len(hits) and hits[end] - start < widest:
+            pair = pairs[hits[end]]
+            shared += inside[pair] < template[pair]
+            inside[pair] += 1
+            end += 1
+        if shared >= least - 1e-9:
+            seen: Counter[Pair] = Counter()
+            common, best = 0, (0.0, 0, 0, 0)
+            for i in hits[k:end]:
+                if seen[pairs[i]] < template[pairs[i]]:
+                    seen[pairs[i]] += 1
+                    common += 1
+                    best = max(best, (2 * common / (n + i - start + 1), common, start, i))
+            if best[0] >= threshold:
+                found.append(best)
+        inside[pairs[start]] -= 1
+        shared -= inside[pairs[start]] < template[pairs[start]]
+    return found
+
+
+def _apart(found: list[tuple], size: int) -> list[tuple]:
+    """Of stretches that overlap, the first in the list; the last two fields of
+    each are its first and last pair, of ``size`` in the text."""
+    taken, kept = bytearray(size), []
+    for m in found:
+        if taken.find(1, m[-2], m[-1] + 1) < 0:
+            taken[m[-2] : m[-1] + 1] = b"\1" * (m[-1] + 1 - m[-2])
+            kept.append(m)
+    return kept
+
+
+def find_licenses(text: str | None, templates: Prepared, places: dict[Pair, list[int]], threshold: float) -> list[tuple]:
+    """Matches ``(license, score, first line, last line)`` in text order.  Of
+    overlapping ones that which shares most with its template stays, then the
+    best."""
+    words = words_of(text or "")
     pairs = list(zip(words, words[1:]))
-    shared = [0, *accumulate(map(known.__contains__, pairs))]
-    if not shared[-1]:
-        return []
-    ends = list(accumulate(map(len, lines)))
-    starts = [0, *ends[:-1]]
-    widest = (2 - threshold) / threshold * max(n for _, _, n in templates)
+    hits = defaultdict(list)
+    for i, pair in enumerate(pairs):
+        if pair in places:
+            for k in places[pair]:
+                hits[k].append(i)
     found = []
-    filled = [i for i, line in enumerate(lines) if line]
-    for nth, i in enumerate(filled):
-        start = starts[i]
-        if shared[max(start, ends[i] - 1)] == shared[start] and len(lines[i]) > 1:
-            continue  # a run that starts with nothing in common is better without that line
-        for k in range(nth, len(filled)):
-            j = filled[k]
-            size = ends[j] - 1 - start
-            if size > widest:
-                break
-            common = shared[ends[j] - 1] - shared[start] if size > 0 else 0
-            if 2 * common < threshold * size:
-                continue
-            run = None
-            for name, template, n in templates:
-                if 2 * min(n, size, common) >= threshold * (n + size):
-                    run = run or Counter(pairs[start : ends[j] - 1])
-                    if (score := dice(run, template)) >= threshold:
-                        found.append((-score, j - i, i, j, name))
-    kept: list[tuple] = []
-    for score, _, i, j, name in sorted(found):
-        if all(j < a or i > b for _, _, a, b in kept):
-            kept.append((name, -score, i, j))
-    return sorted(kept, key=lambda m: m[2])
+    for k, at in hits.items():
+        name, template, n = templates[k]
+        if len(at) >= threshold * n / (2 - threshold) - 1e-9:
+            best = sorted(_stretches(pairs, at, template, n, threshold), key=lambda m: (-m[0], m[3] - m[2], m[2]))
+            found += [(-common, -score, name, i, j) for score, common, i, j in _apart(best, len(pairs))]
+    if not found:
+        return []
+    line_of = [i for i, line in enumerate(text.split("\n")) for _ in words_of(line)]
+    kept = sorted(_apart(sorted(found), len(pairs)), key=lambda m: m[3])
+    return [(name, -score, line_of[i], line_of[j + 1]) for _, score, name, i, j in kept]
 
 
 def licenses_in(text: Column | str, *, templates: dict[str, list[str]] | None = None, threshold: float = 0.8) -> Column:
@@ -130,12 +159,12 @@ def licenses_in(text: Column | str, *, templates: dict[str, list[str]] | None =
     ``license``, ``score`` (0 to 1), ``first_line`` and ``last_line`` (from 0).
     Null and empty texts have none."""
     made = prepare(templates or TEMPLATES)
-    known = {pair for _, pairs, _ in made for pair in pairs}
+    places = places_in(made)
 
     @F.pandas_udf("array<struct<license:string,score:double,first_line:int,last_line:int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("license", "score", "first_line", "last_line")
         for batch in batches:
-            yield pd.Series([[dict(zip(names, m)) for m in find_licenses(t, made, known, threshold)] for t in batch], dtype=object)
+            yield pd.Series([[dict(zip(names, m)) for m in find_licenses(t, made, places, threshold)] for t in batch], dtype=object)
 
     return scan(text)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from plover.llm import byte_bpe, chat, line_dedup, line_quality, neighbours, packing, simhash
 from plover.llm.language import fit_language_model, language_of
-from plover.llm.licenses import licenses_in
+from plover.llm.licenses import TEMPLATES, licenses_in
 from plover.llm.quality_classifier import fit_quality_model, pool_adjacent, quality_of
 from plover.llm.queries import tokenizer_file
 from plover.llm.word_tokens import WordEncoder, load_merges
@@ -167,6 +167,10 @@ def test_license_notices(spark, odd_docs):
         "plain": ("Some words.\nReleased under the MIT license!\nMore words.", [("MIT", 1, 1)]),
         "split": ("Redistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:", [("BSD", 0, 1)]),
         "spaced": ("Words.\nLicensed under\n\n\nCC BY 4.0.\n\nWords.", [("CC-BY-4.0", 1, 4)]),
+        "within a line": ("Words.\nCopyright 2020 Example Authors. Released under the MIT License. All rights reserved.", [("MIT", 1, 1)]),
+        "two in a line": ("/* Licensed under CC BY 4.0. */ x = 1 /* Released under the MIT License. */", [("CC-BY-4.0", 0, 0), ("MIT", 0, 0)]),
+        "one long line": (f"{prose(1, 90)} {' '.join(TEMPLATES['MIT'][-1].split())} {prose(2, 90)}", [("MIT", 0, 0)]),
+        "with a condition": (f"{TEMPLATES['BSD'][0]}: 1. Redistributions of source code must retain the above copyright notice.", [("BSD", 0, 1)]),
         "talk": ("The licence of the town was under review by the general public.", []),
     }
     df = spark.createDataFrame([(k, t) for k, (t, _) in texts.items()], "name string, text string")
