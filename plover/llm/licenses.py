@@ -5,7 +5,9 @@ words is compared with a licence template by the Dice coefficient of their word
 pairs: twice the pairs they share over the pairs they have.  A stretch can only
 reach the threshold if its size is within bounds that follow from the template's
 and if it shares enough pairs, which a window of the largest size that slides
-over the text tells; nothing else is compared.
+over the text tells; nothing else is compared.  Licences of one family differ in
+a word or a number, so a stretch must also have the template's version and the
+same telling words, such as "lesser" or "nc".
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 # Licence names and the notices or texts they are recognised by.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
@@ -30,8 +31,6 @@ TEMPLATES = {
         limitations under the License.""",
     ],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -44,7 +43,6 @@ TEMPLATES = {
         CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
         your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
@@ -59,17 +57,77 @@ TEMPLATES = {
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met""",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MPL-2.0": [
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": [
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+    ],
+}
+# The notice of the GNU licences, which differ in name and version.
+_GNU_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as
+    published by the Free Software Foundation; either version {1} of the License, or (at your option) any later version.
+    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details."""
+_GNU = {
+    "GPL-2.0": ("General Public License", "GPL", "2"),
+    "GPL-3.0": ("General Public License", "GPL", "3"),
+    "LGPL-2.0": ("Library General Public License", "LGPL", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "LGPL", "3"),
+    "AGPL-3.0": ("Affero General Public License", "AGPL", "3"),
+}
+_CC = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# How licences are called in a sentence such as "Licensed under the MIT License."
+_CALLED = {
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"],
+    "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
+    "BSD": ["the BSD License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the Eclipse Public License 2.0"],
+    "BSL-1.0": ["the Boost Software License, version 1.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+}
+for _name, (_long, _short, _version) in _GNU.items():
+    TEMPLATES.setdefault(_name, []).append(_GNU_NOTICE.format(_long, _version))
+    _CALLED[_name] = [f"the GNU {_long}, version {_version}", f"the GNU {_short}, version {_version}", f"the {_short} version {_version}"]
+for _short, _full in _CC.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _long = _full if _version == "4.0" else _full.replace("NoDerivatives", "NoDerivs")
+        _CALLED[f"CC-{_short}-{_version}"] = [
+            f"CC {_short} {_version}",
+            f"a Creative Commons {_long} {_version} License",
+            f"a Creative Commons {_long} {_version} International License",
+            f"a Creative Commons {_long} {_version} Unported License",
+        ]
+for _name, _names in _CALLED.items():
+    TEMPLATES.setdefault(_name, []).extend(f"{_verb} under {_n}." for _verb in ("Licensed", "Released", "This work is licensed") for _n in _names)
+
+# Words that tell licences of one family apart.
+_TELLING = set("""lesser affero lgpl agpl sa nd nc attribution sharealike noderivatives noderivs noncommercial
+    mit isc bsd apache mozilla mpl eclipse boost cc0""".split())
+_V = re.compile(r"(?:\b|(?<=gpl))v\.? ?(?=\d)")
+_VERSION = re.compile(r"(?<= )\d\d?(?: \d\d?)*(?= )")
 _WORD = re.compile(r"[^\W_]+")
 Pair = tuple[str, str]
-Prepared = list[tuple[str, Counter[Pair], int]]
+Prepared = list[tuple[str, Counter[Pair], int, tuple[set[str], str]]]
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    """Lower-case words and numbers; the v of "v2.0" and "GPLv3" is read as "version"."""
+    return _WORD.findall(_V.sub(" version ", text.lower()))
 
 
 def prepare(templates: dict[str, list[str]]) -> Prepared:
@@ -77,14 +135,21 @@ def prepare(templates: dict[str, list[str]]) -> Prepared:
     for name, texts in templates.items():
         for text in texts:
             words = words_of(text)
-            made.append((name, Counter(zip(words, words[1:])), len(words) - 1))
+            version = _VERSION.search(f" {' '.join(words)} ")
+            identity = (_TELLING.intersection(words), f" {version[0]} " if version else " ")
+            made.append((name, Counter(zip(words, words[1:])), len(words) - 1, identity))
     return made
 
 
+def _is_named(words: list[str], identity: tuple[set[str], str]) -> bool:
+    telling, version = identity
+    return _TELLING.intersection(words) == telling and version in f" {' '.join(words)} "
+
+
 def places_in(templates: Prepared) -> dict[Pair, list[int]]:
     """The numbers of the templates that each word pair occurs in."""
     places = defaultdict(list)
-    for k, (_, pairs, _) in enumerate(templates):
+    for k, (_, pairs, *_) in enumerate(templates):
         for pair in pairs:
             places[pair].append(k)
     return dict(places)
@@ -143,9 +208,10 @@ def find_licenses(text: str | None, templates: Prepared, places: dict[Pair, list
                 hits[k].append(i)
     found = []
     for k, at in hits.items():
-        name, template, n = templates[k]
+        name, template, n, identity = templates[k]
         if len(at) >= threshold * n / (2 - threshold) - 1e-9:
-            best = sorted(_stretches(pairs, at, template, n, threshold), key=lambda m: (-m[0], m[3] - m[2], m[2]))
+            best = [m for m in _stretches(pairs, at, template, n, threshold) if _is_named(words[m[2] : m[3] + 2], identity)]
+            best.sort(key=lambda m: (-m[0], m[3] - m[2], m[2]))
             found += [(-common, -score, name, i, j) for score, common, i, j in _apart(best, len(pairs))]
     if not found:
         return []

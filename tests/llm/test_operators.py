@@ -169,7 +169,7 @@ def test_license_notices(spark, odd_docs):
         "spaced": ("Words.\nLicensed under\n\n\nCC BY 4.0.\n\nWords.", [("CC-BY-4.0", 1, 4)]),
         "within a line": ("Words.\nCopyright 2020 Example Authors. Released under the MIT License. All rights reserved.", [("MIT", 1, 1)]),
         "two in a line": ("/* Licensed under CC BY 4.0. */ x = 1 /* Released under the MIT License. */", [("CC-BY-4.0", 0, 0), ("MIT", 0, 0)]),
-        "one long line": (f"{prose(1, 90)} {' '.join(TEMPLATES['MIT'][-1].split())} {prose(2, 90)}", [("MIT", 0, 0)]),
+        "one long line": (f"{prose(1, 90)} {' '.join(TEMPLATES['MIT'][0].split())} {prose(2, 90)}", [("MIT", 0, 0)]),
         "with a condition": (f"{TEMPLATES['BSD'][0]}: 1. Redistributions of source code must retain the above copyright notice.", [("BSD", 0, 1)]),
         "talk": ("The licence of the town was under review by the general public.", []),
     }
@@ -180,6 +180,31 @@ def test_license_notices(spark, odd_docs):
     assert all(r.m == [] for r in odd_docs.select(licenses_in("text").alias("m")).collect())
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    more = " This {} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} for more details."
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the GNU GPL v3.": ["GPL-3.0"],
+        "Licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY-ND 3.0.": ["CC-BY-ND-3.0"],
+        "Released under CC0 1.0.": ["CC0-1.0"],
+        "Distributed under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under CC BY 9.0.": [],
+    }
+    for name, title, version, thing in (
+        ("GPL-2.0", "General Public License", "2", "program"),
+        ("GPL-3.0", "General Public License", "3", "program"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1", "library"),
+    ):
+        texts[f"This {thing} is free software; {gnu.format(title, version)}{more.format(thing, title)}"] = [name]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses_in("text")["license"].alias("found"))
+    assert {r.text: r.found for r in df.collect()} == texts
+
+
 def test_rules_count_like_a_plain_loop():
     rng = random.Random(3)
     for _ in range(300):
