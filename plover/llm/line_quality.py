@@ -79,14 +79,12 @@ def _lines(text: Column) -> Column:
     )
 
 
-def boilerplate_lines(
-    docs: DataFrame, *, text: str = "text", host: str = "source", max_docs: int = 100, max_share: float = 0.01
-) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, *, text: str = "text", host: str = "source", max_docs: int = 20) -> DataFrame:
     """The boilerplate in every text that has some.
 
-    A line is boilerplate on a host where more than ``max_docs`` different
-    texts, and more than ``max_share`` of the host's, contain it.  Returns
-    ``host``, ``content`` (hash of the text), ``words`` of the whole text,
+    A line is boilerplate on a host where more than ``max_docs`` different texts
+    contain it, however many texts the host has.  The limit is above the size of
+    usual groups of near copies, which share most lines too.  Returns ``host``, ``content`` (hash of the text), ``words`` of the whole text,
     ``removed`` (words in its boilerplate lines) and ``hashes`` of those lines.
     Null hosts are one host.
     """
@@ -98,10 +96,8 @@ def boilerplate_lines(
     counted.agg((F.first("line.words") * F.count("*")).alias("words")).write.parquet(path)
     lines = docs.sparkSession.read.parquet(path)
     texts = lines.groupBy("host", "content").agg(F.sum("words").alias("total"))
-    hosts = texts.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("texts"))
     common = lines.groupBy(F.col("host").alias("_host"), F.col("hash").alias("_hash")).agg(F.count("*").alias("found"))
-    common = common.filter(F.col("found") > max_docs).join(hosts.withColumnRenamed("_host", "_h"), F.col("_host").eqNullSafe(F.col("_h")))
-    common = common.filter(F.col("found") > max_share * F.col("texts")).select("_host", "_hash")
+    common = common.filter(F.col("found") > max_docs).select("_host", "_hash")
     hits = lines.join(common, lines["host"].eqNullSafe(common["_host"]) & (lines["hash"] == common["_hash"]))
     marked = hits.groupBy("host", "content").agg(F.sum("words").alias("removed"), F.collect_list("hash").alias("hashes"))
     whole = texts.select(F.col("host").alias("_host"), F.col("content").alias("_content"), F.col("total").alias("words"))

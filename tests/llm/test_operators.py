@@ -233,6 +233,17 @@ def test_documents_of_boilerplate_are_rejected(spark, odd_docs, no_docs):
     assert line_quality.check_documents(no_docs).collect() == []
 
 
+def test_boilerplate_is_found_on_small_and_large_hosts(spark):
+    menus = {"small": prose(98, 60), "large": prose(99, 60)}
+    rows = [(f"{h} menu {i}", f"{menus[h]}\n{prose(i, 5)}", h) for h in menus for i in range(25)]
+    rows += [(f"{h} both {i}", f"{menus[h]}\n{prose(i, 200)}", h) for h in menus for i in range(5)]
+    rows += [(f"{h} clean {i}", prose(1000 + i, 60), h) for h, n in (("small", 20), ("large", 4000)) for i in range(n)]
+    rows += [(f"near copy {i}", f"{prose(97, 80)}\n{prose(i, 5)}", "small") for i in range(15)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    checked = line_quality.check_documents(docs).filter("not base_failed and not kept").collect()
+    assert {r.doc_id for r in checked} == {f"{h} menu {i}" for h in menus for i in range(25)}
+
+
 # ------------------------------------------------------------- deduplication
 
 
