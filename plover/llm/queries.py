@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm import byte_bpe, licenses, line_dedup, line_quality, neighbours, packing, simhash
+from plover.llm.divergence import source_divergence
 from plover.llm.language import fit_language_model, language_of
 from plover.llm.quality_classifier import fit_quality_model, quality_of
 
@@ -107,3 +108,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def source_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language write differently, and by which terms."""
+    return source_divergence(table(spark, folder, "documents"))

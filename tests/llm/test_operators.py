@@ -21,27 +21,7 @@ from plover.llm.licenses import TEMPLATES, licenses_in
 from plover.llm.quality_classifier import fit_quality_model, pool_adjacent, quality_of
 from plover.llm.queries import tokenizer_file
 from plover.llm.word_tokens import WordEncoder, load_merges
-
-DOCS = "doc_id bigint, text string, lang string, source string, _key int, content int, hash int"
-WORDS = "the of and stone river walks under bright old green seven lamps quietly over hill".split()
-
-
-def prose(seed: int, n: int) -> str:
-    rng = random.Random(seed)
-    return " ".join(f"{rng.choice(WORDS)}{rng.randrange(30)}" for _ in range(n))
-
-
-@pytest.fixture(scope="module")
-def odd_docs(spark):
-    """Null, empty, repeated and long rows, with columns that operators use inside."""
-    rows = [(1, "x " * 30, "en"), (2, "", "en"), (3, None, None), (None, "no id", "en"), (4, "ça va\n\n!", None), (4, "ça va\n\n!", None)]
-    rows += [(5, prose(1, 30000), "en"), (6, " \n\t ", "de"), (7, "12 34", "de")]
-    return spark.createDataFrame([(*r, "h", 1, 2, 3) for r in rows], DOCS).repartition(3)
-
-
-@pytest.fixture(scope="module")
-def no_docs(spark):
-    return spark.createDataFrame([], DOCS)
+from tests.llm.samples import prose
 
 
 # ------------------------------------------------------------------- packing
