@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plover.llm import byte_bpe, licenses, line_dedup, line_quality, neighbours, packing, simhash
 from plover.llm.divergence import source_divergence
+from plover.llm.fill_in_middle import fill_in_middle
 from plover.llm.language import fit_language_model, language_of
 from plover.llm.quality_classifier import fit_quality_model, quality_of
 
@@ -113,3 +114,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources of a language write differently, and by which terms."""
     return source_divergence(table(spark, folder, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with
+    digests of the new text and of the old one restored from it."""
+    return fill_in_middle(table(spark, folder, "documents"), texts=False)
