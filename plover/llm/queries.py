@@ -17,6 +17,7 @@ from plover.llm import byte_bpe, licenses, line_dedup, line_quality, neighbours,
 from plover.llm.divergence import source_divergence
 from plover.llm.fill_in_middle import fill_in_middle
 from plover.llm.language import fit_language_model, language_of
+from plover.llm.personal_data import KINDS, fit_tagger, labelled_by_patterns, personal_data_in
 from plover.llm.quality_classifier import fit_quality_model, quality_of
 
 SEQUENCE_TOKENS = 4096
@@ -120,3 +121,20 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How every document is rearranged for learning to fill in its middle, with
     digests of the new text and of the old one restored from it."""
     return fill_in_middle(table(spark, folder, "documents"), texts=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data: how much of each kind the patterns
+    find, a digest of it, and all spans with those that the network adds."""
+    docs = table(spark, folder, "documents")
+    tagger = fit_tagger(docs.select("text", labelled_by_patterns("text").alias("spans")))
+    found = docs.select("doc_id", personal_data_in("text", tagger).alias("found"))
+    base = F.filter("found", lambda s: ~s["added"])
+
+    def written(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(base), 256).alias("base_sha256"), written("found").alias("spans"))
