@@ -1,11 +1,16 @@
 """Removing passages that repeat across documents.
 
-A passage is made of whole lines.  Every two neighbouring lines are looked up
-together, and a line long enough to be a passage also alone.  What is found more
-than once is marked everywhere but at its first place, once its bytes have been
-compared.  Marked lines in a row make a run with exact edges, whatever stands
-around it.  Only runs with enough words go, so a document keeps a short phrase
-that others happen to have too.
+A passage is made of whole lines.  The words of a text are followed from every
+line on until there are enough for a passage; these lines are a chunk, named by a
+rolling hash over the hashes of its lines.  Within every stretch of as many words
+the chunk with the smallest name is chosen.  What is chosen depends on the lines
+alone and not on where they stand, so documents that share a passage twice as long
+as the shortest one have a chosen chunk in common.
+
+Only documents with such a chunk are compared in full.  There, every chunk that an
+earlier place has too goes, forwards from each line and backwards from each line,
+so that a passage goes up to its exact edges.  Lines are believed to be equal once
+their bytes have been compared.
 
 Everything here is built from DataFrame functions.
 """
@@ -20,6 +25,9 @@ from pyspark.sql.window import Window
 
 from plover.session import run_dir
 
+LETTERS_PER_WORD = 10  # at most; what has longer words counts by letters, as text without spaces does
+SALTS = 8  # tasks that share the places of one common chunk
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, also where ``use``
@@ -37,78 +45,115 @@ def _line(chunk: Column) -> Column:
     return F.substring_index(chunk, "\n", 1)
 
 
-def _marks(text: Column | str) -> Column:
-    """For every chunk the ``hash`` of its line and its number of ``words``, and
-    both for the next one as ``next``."""
+def _measured(line: Column) -> Column:
+    """The ``hash`` of a line and its number of ``words``."""
+
+    def measure(single: Column) -> Column:
+        ends = F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit("")))
+        return F.greatest(ends, F.floor((F.length(single) - ends) / LETTERS_PER_WORD)).cast("int")
+
+    # With one space after each word, there are as many spaces as words.
+    spaced = F.ltrim(F.regexp_replace(F.concat(line, F.lit(" ")), r"\s+", " "))
+    return F.struct(F.xxhash64(line).alias("hash"), _once(spaced, measure).alias("words"))
+
+
+def _spread(places: DataFrame, found: DataFrame, on: str) -> DataFrame:
+    """Join ``places`` with ``found``, which has one row for each value of ``on``,
+    dealing the places of a common value to several tasks."""
+    salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return places.withColumn("salt", F.pmod(F.xxhash64("key", "low"), F.lit(SALTS)).cast("int")).join(salted, [on, "salt"]).drop("salt")
+
+
+def _repeated(places: DataFrame, name: str) -> DataFrame:
+    """Values of ``name`` that stand at several places, with the ``first`` one."""
+    place = F.struct("key", "content", "low")
+    return places.groupBy(name).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").drop("last")
+
 
-    def mark(chunk: Column) -> Column:
-        line = _line(chunk)
-        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        return F.struct(F.xxhash64(line).alias("hash"), F.when(F.trim(line) == "", 0).otherwise(1 + spaces).alias("words"))
+def _chunks(lines: DataFrame, words: int) -> DataFrame:
+    """All chunks of ``words`` or more words: ``key``, ``content``, the places
+    ``low`` and ``high`` of the first and last line, the hashes of all ``lines``,
+    and for chunks that run forwards the ``chosen`` name near them."""
+    each = Window.partitionBy("key", "content")
+    so_far = F.sum("words").over(each.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = lines.withColumn("after", so_far).withColumn("before", F.col("after") - F.col("words"))
+    ahead, behind = each.orderBy("before").rangeBetween(0, words - 1), each.orderBy("after").rangeBetween(1 - words, 0)
 
-    def with_next(marks: Column) -> Column:
-        return F.transform(marks, lambda m, i: F.struct(m["hash"].alias("hash"), m["words"].alias("words"), F.get(marks, i + 1).alias("next")))
+    def chunk(window: Window) -> Column:
+        lines = F.collect_list("hash").over(window).alias("lines")
+        ends = F.min("place").over(window).alias("low"), F.max("place").over(window).alias("high")
+        return F.struct(*ends, lines, F.sum("words").over(window).alias("words"))
 
-    return _once(F.transform(chunks_of(text), mark), with_next)
+    both = placed.select("key", "content", "before", chunk(ahead).alias("f"), chunk(behind).alias("b"))
+    name = F.when(F.col("f.words") >= words, F.struct(F.xxhash64("f.lines").alias("name"), F.col("f.low").alias("low")))
+    named = both.withColumn("name", name).withColumn("chosen", F.min("name").over(ahead))
+    directions = F.array(F.struct("f.*", "chosen"), F.struct("b.*", F.lit(None).cast("struct<name:bigint,low:int>").alias("chosen")))
+    return named.select("key", "content", F.explode(directions).alias("c")).select("key", "content", "c.*")
 
 
-def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+def _without(text: Column, runs: Column) -> Column:
+    """A text without the chunks in ``runs``, ascending pairs of ``low`` and ``high``."""
+
+    def keep(chunks: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(runs, lambda r: r["high"] + 1))
+        ends = F.concat(F.transform(runs, lambda r: r["low"]), F.array(F.size(chunks)))
+        gaps = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+        return F.array_join(F.flatten(F.transform(gaps, lambda g: F.slice(chunks, g["start"] + 1, g["end"] - g["start"]))), "\n")
+
+    return _once(chunks_of(text), keep)
+
+
+def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the column
     ``removed_chunks`` added (replaced if there is one): the number of lines
     taken out, not counting blank ones.
 
-    A passage is one or more repeated lines in a row with ``min_words`` or more
-    words; blank lines between them do not matter.  The first place is the one
-    with the smallest key.  Rows whose key or text is null stay as they are; rows
-    repeated entirely count as one row and stay alike; a text made of repeated
-    passages becomes empty.
+    A passage is a run of lines with ``min_words`` or more words that stands as a
+    whole at an earlier place, by key and then by place in the text.  Blank lines
+    do not matter.  Passages of twice as many words are always found, shorter ones
+    where their documents share any chosen chunk.  Words are runs of anything but
+    white space; text with longer words than ``LETTERS_PER_WORD`` is measured by
+    letters.
+
+    Rows whose key or text is null stay as they are; rows repeated entirely count
+    as one row and stay alike; a text made of repeated passages becomes empty.  Of
+    a line repeated many times in a row, one remains.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "passages")
     known = docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-    known.select(
-        F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(_marks(text)).alias("place", "line")
-    ).filter("line.words > 0").select("key", "content", "place", "line.*").write.parquet(f"{work}/lines")
-    lines = spark.read.parquet(f"{work}/lines")
-    # A long line is a pair with itself.  Two long ones need no pair, as each is found alone.
-    long, long_next = F.col("words") >= min_words, F.col("next.words") >= min_words
-    alone = F.when(long, F.struct(F.col("hash").alias("a"), F.col("hash").alias("b"), F.lit(None).cast("int").alias("more")))
-    both = F.when(~(long & long_next), F.struct(F.col("hash").alias("a"), F.col("next.hash").alias("b"), F.col("next.words").alias("more")))
-    pairs = lines.select("key", "content", "place", "words", F.explode(F.array_compact(F.array(alone, both))).alias("pair"))
-    pairs = pairs.select("key", "content", "place", "words", "pair.*")
-    place = F.struct("key", "content", "place")
-    found = pairs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
-    found.drop("last").write.parquet(f"{work}/repeated")  # it is needed twice
+    measured = F.transform(chunks_of(text), lambda c: _measured(_line(c)))
+    texts = known.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), measured.alias("lines"))
+    lines = texts.groupBy("key", "content").agg(F.first("lines").alias("lines")).select("key", "content", F.posexplode("lines").alias("place", "line"))
+    _chunks(lines.select("key", "content", "place", "line.*").filter("words > 0"), min_words).write.parquet(f"{work}/chunks")
+    chunks = spark.read.parquet(f"{work}/chunks")
+
+    chosen = chunks.filter("chosen is not null").select("key", "content", "chosen.*").distinct()
+    sharing = _spread(chosen, _repeated(chosen, "name"), "name").select("key", "content").distinct()
+    compared = chunks.filter(F.col("words") >= min_words).join(sharing, ["key", "content"], "left_semi").select("key", "content", "low", "high", "lines")
+    _repeated(compared, "lines").write.parquet(f"{work}/repeated")  # it is needed twice
     repeated = spark.read.parquet(f"{work}/repeated")
-    # Equal hashes are believed only where the smallest and largest line are the same bytes.
-    texts = known.select(F.explode(F.transform(chunks_of(text), _line)).alias("line")).select(F.xxhash64("line").alias("hash"), "line")
+
+    # Copies of a line meet within each task first, so a common line is no burden.
+    bytes_of = known.select(F.explode(F.transform(chunks_of(text), _line)).alias("line")).groupBy(F.xxhash64("line").alias("hash"))
     doubtful = (
-        texts.join(repeated.select(F.explode(F.array("a", "b")).alias("hash")), "hash", "left_semi")
-        .groupBy("hash")
-        .agg((F.min("line") != F.max("line")).alias("differ"))
+        bytes_of.agg((F.min("line") != F.max("line")).alias("differ"))
         .filter("differ")
-        .select("hash")
-    )
-    later = pairs.join(repeated, ["a", "b"]).filter(place != F.col("first"))
-    for side in ("a", "b"):  # different lines with one hash are so rare that their list is tiny
-        later = later.join(F.broadcast(doubtful.withColumnRenamed("hash", side)), side, "left_anti")
-    second = F.when(F.col("more").isNotNull(), F.struct((F.col("place") + 1).alias("place"), F.col("more").alias("words")))
-    marked = later.select("key", "content", F.explode(F.array_compact(F.array(F.struct("place", "words"), second))).alias("line"))
-    marked = marked.select("key", "content", "line.*")
-    # Neighbouring places are as far apart as their ranks, so the difference tells runs apart.
-    nth = F.dense_rank().over(Window.partitionBy("key", "content").orderBy("place"))
-    runs = marked.withColumn("run", F.col("place") - nth).groupBy("key", "content", "run")
-    passages = runs.agg(F.collect_set(F.struct("place", "words")).alias("lines")).filter(
-        F.aggregate("lines", F.lit(0), lambda total, x: total + x["words"]) >= min_words
-    )
-    drop = passages.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(
-        F.flatten(F.collect_list("lines.place")).alias("_drop")
+        .join(repeated.select(F.explode("lines").alias("hash")), "hash", "left_semi")
+        .agg(F.collect_set("hash").alias("differ"))  # different lines with one hash are so rare that this is tiny
     )
+    later = _spread(compared, repeated, "lines").filter(F.struct("key", "content", "low") != F.col("first"))
+    sure = later.crossJoin(F.broadcast(doubtful)).filter(~F.arrays_overlap("lines", "differ"))
+
+    in_order = Window.partitionBy("key", "content").orderBy("low")
+    covered = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = sure.select("key", "content", "low", "high").withColumn("new", F.coalesce(F.col("low") > covered + 1, F.lit(True)).cast("int"))
+    runs = apart.withColumn("run", F.sum("new").over(in_order)).groupBy("key", "content", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    drop = runs.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("_runs"))
     # The row stands in a struct, so its columns cannot clash with those above.
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     joined = rows.join(drop, (rows["key"] == drop["_key"]) & (F.xxhash64(rows["text"]) == drop["_content"]), "left")
-    kept = F.filter(chunks_of("text"), lambda c, i: ~F.array_contains("_drop", i))
-    shorter = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.array_size("_drop"), F.lit(0))
+    shorter = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_runs")))
+    removed = F.coalesce(F.aggregate("_runs", F.lit(0), lambda n, r: n + r["high"] - r["low"] + 1), F.lit(0))
     columns = [shorter.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
     return joined.select(*columns, removed.alias("removed_chunks"))
