@@ -84,11 +84,15 @@ def _chunks(lines: DataFrame, words: int) -> DataFrame:
         ends = F.min("place").over(window).alias("low"), F.max("place").over(window).alias("high")
         return F.struct(*ends, lines, F.sum("words").over(window).alias("words"))
 
-    both = placed.select("key", "content", "before", chunk(ahead).alias("f"), chunk(behind).alias("b"))
+    both = placed.select("key", "content", "before", F.col("words").alias("own"), chunk(ahead).alias("f"), chunk(behind).alias("b"))
     name = F.when(F.col("f.words") >= words, F.struct(F.xxhash64("f.lines").alias("name"), F.col("f.low").alias("low")))
     named = both.withColumn("name", name).withColumn("chosen", F.min("name").over(ahead))
-    directions = F.array(F.struct("f.*", "chosen"), F.struct("b.*", F.lit(None).cast("struct<name:bigint,low:int>").alias("chosen")))
-    return named.select("key", "content", F.explode(directions).alias("c")).select("key", "content", "c.*")
+    forwards = F.when((F.col("f.words") >= words) | F.col("chosen").isNotNull(), F.struct("f.*", "chosen"))
+    # With fewer words before its last line, it is also the chunk that runs forwards from its first one.
+    unlike = F.col("b.words") - F.col("own") >= words
+    backwards = F.when(unlike, F.struct("b.*", F.lit(None).cast("struct<name:bigint,low:int>").alias("chosen")))
+    found = named.select("key", "content", F.explode(F.array_compact(F.array(forwards, backwards))).alias("c"))
+    return found.select("key", "content", "c.*")
 
 
 def _without(text: Column, runs: Column) -> Column:
