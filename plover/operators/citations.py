@@ -2,8 +2,9 @@
 
 All groupings are on the cited id.  Counting aggregations are split into a
 partial (map-side) and a final step by Spark, so the patent cited by a tenth
-of all edges does not overload one task; only the citing lists, which must be
-returned whole, keep one list per cited id in one task.
+of all edges does not overload one task.  Citing lists are sorted in pieces, each
+a range of citing ids, so a long one is sorted by many tasks; one task only puts
+the pieces of a list together.
 """
 
 from __future__ import annotations
@@ -25,10 +26,21 @@ def citation_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("cited").agg(F.count(F.lit(1)).alias("num_citations"))
 
 
+def sorted_pieces(edges: DataFrame) -> DataFrame:
+    """``cited``, ``piece`` and ``citing``: the citing ids of each cited id in
+    sorted arrays, of which each holds a range of ids and a higher ``piece``
+    follows a lower one."""
+    ranged = edges.select("cited", "citing").repartitionByRange("cited", "citing")
+    pieces = ranged.withColumn("piece", F.spark_partition_id()).groupBy("cited", "piece")
+    return pieces.agg(F.sort_array(F.collect_list("citing")).alias("citing"))
+
+
 def citing_lists_array(edges: DataFrame) -> DataFrame:
     """Every citing id of each cited id, one element per edge, sorted by
     UTF-8 bytes.  ``cited``, ``citing ARRAY<STRING>``."""
-    return edges.groupBy("cited").agg(F.sort_array(F.collect_list("citing")).alias("citing"))
+    pieces = F.array_sort(F.collect_list(F.struct("piece", "citing")))
+    whole = sorted_pieces(edges).groupBy("cited").agg(pieces.alias("pieces"))
+    return whole.select("cited", F.flatten("pieces.citing").alias("citing"))
 
 
 def citing_lists(edges: DataFrame) -> DataFrame:
@@ -143,7 +155,7 @@ def ranked_citing_lists(edges: DataFrame) -> DataFrame:
     """``rank``, ``cited``, ``num_citations`` and the sorted array ``citing`` of
     every cited patent, most cited first, ties by id."""
     ranked = rank_all(citation_counts(edges), [F.col("num_citations").desc(), F.col("cited").asc()])
-    lists = edges.groupBy("cited").agg(F.sort_array(F.collect_list("citing")).alias("citing"))
+    lists = citing_lists_array(edges)
     return ranked.join(lists, "cited").select("rank", "cited", "num_citations", "citing")
 
 

@@ -1,5 +1,5 @@
 """Iterative graph analytics over the citation graph: PageRank, weakly
-connected components and generations of citing patents.
+connected components, generations of citing patents, cycles and cores.
 
 All run as a loop of ordinary DataFrame jobs (join + aggregate per round).
 Each round's vertex table is written as Parquet under a work folder and read
@@ -10,12 +10,13 @@ round.  Only one number per round (a convergence measure) reaches the driver.
 
 from __future__ import annotations
 
+import hashlib
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.session import finished_steps
+from plover.session import finished_steps, saved
 
 
 class NotConverged(RuntimeError):
@@ -35,9 +36,36 @@ def graph_of(edges: DataFrame, src: str = "citing", dst: str = "cited") -> tuple
     return e, v
 
 
+def stored_by_key(spark: SparkSession, path: str, edges: DataFrame | None, key: str) -> DataFrame:
+    """``edges`` stored in buckets of ``key`` under ``path``, so that joins on it
+    leave them where they are.  Without ``edges``, those stored there before.
+
+    The number of buckets is that of shuffle partitions when they are written.
+    """
+    name = f"plover_edges_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    if edges is not None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        target = f"{path}/buckets={buckets}"
+        edges.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", target).saveAsTable(name, format="parquet")
+    elif not spark.catalog.tableExists(name):
+        buckets = max(finished_steps(spark, path, "buckets"))
+        schema = spark.read.parquet(f"{path}/buckets={buckets}").schema
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        clustered = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}/buckets={buckets}'")
+    return spark.table(name)
+
+
 # ------------------------------------------------------------------ pagerank
 
 
+def _received(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every cited vertex gets from the ranks of those citing it."""
+    shares = ranks.filter(F.col("out") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
+    return edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("s"))
+
+
 def pagerank(
     edges: DataFrame,
     work_path: str,
@@ -66,9 +94,10 @@ def pagerank(
         v.join(out, v["id"] == out["src"], "left").select(
             "id", F.coalesce(F.col("out"), F.lit(0)).cast("bigint").alias("out")
         ).write.mode("overwrite").parquet(f"{work}/vertices")
-        e.write.mode("overwrite").parquet(f"{work}/edges")
+        e = stored_by_key(spark, f"{work}/edges", e, "src")
+    else:
+        e = stored_by_key(spark, f"{work}/edges", None, "src")
     vertices = spark.read.parquet(f"{work}/vertices")
-    e = spark.read.parquet(f"{work}/edges")
     n = vertices.count()
     if n == 0:
         return spark.createDataFrame([], "patent STRING, rank DOUBLE")
@@ -89,10 +118,7 @@ def pagerank(
         if max_rounds is not None and r > max_rounds:
             raise NotConverged(f"PageRank still changes after {max_rounds} rounds")
         ranks = spark.read.parquet(f"{work}/ranks/round={r - 1}")
-        shares = ranks.filter(F.col("out") > 0).select(
-            F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share")
-        )
-        incoming = e.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("s"))
+        incoming = _received(e, ranks)
         updated = ranks.join(incoming, ranks["id"] == incoming["dst"], "left").select(
             "id",
             "out",
@@ -224,3 +250,111 @@ def citing_generations(edges: DataFrame, root: str, work_path: str) -> DataFrame
         citing.join(known, "patent", "left_anti").write.mode("overwrite").parquet(f"{rounds}/round={r}")
         if spark.read.schema("patent STRING").parquet(f"{rounds}/round={r}").isEmpty():
             return reached().select("patent", F.col("round").alias("generation"))
+
+
+# ------------------------------------------------------------- cycles, cores
+
+
+def _named(edges: DataFrame) -> DataFrame:
+    """Distinct edges ``src``, ``dst``; empty ids name no patent."""
+    return edges.filter("citing != '' and cited != ''").select(F.col("citing").alias("src"), F.col("cited").alias("dst")).distinct()
+
+
+def citation_cycles(edges: DataFrame, work_path: str) -> DataFrame:
+    """Patents on a circle of citations: ``patent``, ``circle`` (the smallest id
+    of those it shares circles with) and ``patents`` (their number).
+
+    Patents that cite none or that none cites are on no circle and are trimmed
+    first.  Then every patent learns the smallest id it can be reached from.  Those
+    that also reach that patent are on circles with it; what else shares an id is
+    looked at again.  All steps are saved under ``work_path``, and a later call
+    with the same folder goes on from there.
+    """
+    spark = edges.sparkSession
+    work = work_path.rstrip("/")
+    given = saved(spark, f"{work}/edges", lambda: _named(edges))
+    left = given.filter("src != dst")
+    found = given.filter("src = dst").select(F.col("src").alias("patent"), F.col("src").alias("circle"))
+    for r in count():
+        size = left.count()
+        while size:
+            step = f"{work}/round={r}/trimmed={size}"
+            cited, citing = left.select(F.col("dst").alias("src")).distinct(), left.select(F.col("src").alias("dst")).distinct()
+            trimmed = saved(spark, step, lambda: left.join(cited, "src", "left_semi").join(citing, "dst", "left_semi"))
+            before, left, size = size, trimmed, trimmed.count()
+            if size > 0.9 * before:  # the rest is done by the steps below
+                break
+        if not size:
+            break
+        labels = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("label", F.col("id"))
+        for k in count():  # the smallest id that reaches each patent
+            reached = left.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("label").alias("_label"))
+            lower = labels.join(reached, labels["id"] == reached["dst"], "left")
+            best = F.least("label", "_label")
+            labels = saved(spark, f"{work}/round={r}/label={k}", lambda: lower.select("id", best.alias("label"), (best < F.col("label")).alias("new")))
+            changed = not labels.filter("new").isEmpty()
+            labels = labels.select("id", "label")
+            if not changed:
+                break
+        ends = [labels.select(F.col("id").alias(c), F.col("label").alias(f"{c}_label")) for c in ("src", "dst")]
+        same = left.join(ends[0], "src").join(ends[1], "dst").filter("src_label = dst_label").select("src", "dst", F.col("src_label").alias("circle"))
+        alike = saved(spark, f"{work}/round={r}/alike", lambda: same)
+        members = new = alike.select(F.col("circle").alias("patent"), "circle").distinct()
+        for k in count():  # those that reach it, step by step
+            citing = alike.join(new.select(F.col("patent").alias("dst")), "dst").select(F.col("src").alias("patent"), "circle").distinct()
+            fresh = citing.join(members, "patent", "left_anti")
+            new = saved(spark, f"{work}/round={r}/member={k}", lambda: fresh)
+            if new.isEmpty():
+                break
+            members = members.union(new)
+        circles = saved(spark, f"{work}/round={r}/members", lambda: members)
+        real = circles.groupBy("circle").agg(F.count("*").alias("n")).filter("n > 1").select("circle")
+        found = found.union(circles.join(real, "circle", "left_semi").select("patent", "circle"))
+        gone = circles.select("patent")
+        rest = alike.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti").select("src", "dst")
+        left = saved(spark, f"{work}/round={r}/left", lambda: rest)
+    # A patent citing itself may be on a larger circle too, whose smallest id is no larger.
+    groups = found.groupBy("patent").agg(F.min("circle").alias("circle"))
+    sizes = groups.groupBy("circle").agg(F.count("*").alias("patents"))
+    return groups.join(sizes, "circle").select("patent", "circle", "patents")
+
+
+def citation_cores(edges: DataFrame, work_path: str) -> DataFrame:
+    """``patent`` and ``core``: the largest number k for which the patent belongs
+    to a set where each has k neighbours or more.
+
+    Every patent starts from its number of neighbours.  In each round it keeps the
+    largest k such that k of its neighbours still stand at k or more, which peels
+    off sparse surroundings layer by layer until nothing changes.  Rounds are
+    saved under ``work_path``, and a later call goes on from there.
+    """
+    spark = edges.sparkSession
+    work = work_path.rstrip("/")
+    last = _latest_round(spark, f"{work}/cores")
+    if last is None:
+        named = _named(edges)
+        both = named.filter("src != dst").select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+        links = stored_by_key(spark, f"{work}/links", both.select("e.*").distinct(), "src")
+        alone = named.select(F.explode(F.array("src", "dst")).alias("patent")).distinct()
+        degrees = links.groupBy(F.col("src").alias("patent")).agg(F.count("*").cast("int").alias("core"))
+        first = alone.join(degrees, "patent", "left").select("patent", F.coalesce("core", F.lit(0)).alias("core"), F.lit(True).alias("changed"))
+        first.write.mode("overwrite").parquet(f"{work}/cores/round=0")
+        last = 0
+    else:
+        links = stored_by_key(spark, f"{work}/links", None, "src")
+    for r in count(last + 1):
+        cores = spark.read.parquet(f"{work}/cores/round={r - 1}")
+        if cores.filter("changed").isEmpty():
+            return cores.select("patent", "core")
+        # Equal numbers are counted before they meet, so a patent with many neighbours is no burden.
+        near = links.join(cores.select(F.col("patent").alias("src"), "core"), "src").groupBy("dst", "core").agg(F.count("*").alias("n"))
+        highest = near.groupBy("dst").agg(F.sort_array(F.collect_list(F.struct("core", "n")), asc=False).alias("near"))
+        start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("k"))
+        step = F.aggregate(
+            "near", start, lambda s, x: F.struct((s["n"] + x["n"]).alias("n"), F.greatest(s["k"], F.least(s["n"] + x["n"], x["core"])).alias("k"))
+        )
+        lower = highest.select(F.col("dst").alias("patent"), step["k"].cast("int").alias("_core"))
+        now = F.least("core", "_core")
+        cores.join(lower, "patent", "left").select("patent", now.alias("core"), (now < F.col("core")).alias("changed")).write.mode("overwrite").parquet(
+            f"{work}/cores/round={r}"
+        )

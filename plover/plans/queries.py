@@ -444,3 +444,15 @@ def citation_generations(spark: SparkSession, folder: str, root: str | None = No
             return spark.createDataFrame([], "patent STRING, generation INT")
         root = most["cited"]
     return graph.citing_generations(edges, root, run_dir(spark, "citation_generations"))
+
+
+def citation_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Patents that cite each other in a circle, which a sound export cannot have."""
+    edges = _strict_edges(spark, folder, "citation_cycles")
+    return graph.citation_cycles(edges, run_dir(spark, "citation_cycles"))
+
+
+def citation_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely knit the group is that each patent belongs to."""
+    edges = _strict_edges(spark, folder, "citation_cores")
+    return graph.citation_cores(edges, run_dir(spark, "citation_cores"))

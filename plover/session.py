@@ -8,8 +8,9 @@ the session's checkpoint folder, which a cluster points at shared storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -68,3 +69,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     status = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where)
     return status.isDirectory()
+
+
+def saved(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``make``, written to ``path`` unless an earlier run wrote it
+    whole there.  This cuts the lineage, and a stopped job goes on from here."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -1,13 +1,24 @@
-"""PageRank and connected components against brute-force versions."""
+"""Graph analytics and citing lists against brute-force versions."""
 
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
 
-from plover.operators.graph import NotConverged, citing_generations, connected_components, pagerank
+from plover.operators.citations import citing_lists_array, sorted_pieces
+from plover.operators.graph import (
+    NotConverged,
+    _received,
+    citation_cores,
+    citation_cycles,
+    citing_generations,
+    connected_components,
+    pagerank,
+    stored_by_key,
+)
 from plover.plans import queries as q
 from plover.sources.edges import edges_strict
 
@@ -133,3 +144,73 @@ def test_generations_take_the_shortest_way_through_cycles(spark, scratch_dir):
     want = {"a": 0, "b": 1, "d": 1, "c": 2, "e": 2}
     for _ in range(2):  # the second call goes on from what the first one wrote
         assert {r.patent: r.generation for r in citing_generations(df, "a", path).collect()} == want
+
+
+def test_cycles_equal_mutual_reach(spark, scratch_dir):
+    rng = random.Random(8)
+    for trial, (n, m) in enumerate([(30, 40), (12, 30)]):
+        edges = [(f"{rng.randrange(n):02}", f"{rng.randrange(n):02}") for _ in range(m)] + [("", "1"), ("a", "b"), ("b", "c")]
+        after = {v: {d for s, d in edges if s == v} for v in {v for e in edges for v in e if v}}
+
+        def reach(v):
+            seen, todo = set(), [v]
+            while todo:
+                for d in after.get(todo.pop(), ()):
+                    if d and d not in seen:
+                        seen.add(d)
+                        todo.append(d)
+            return seen
+
+        far = {v: reach(v) for v in after}
+        groups = {v: sorted({u for u in far[v] if v in far[u]}) for v in far if v in far[v]}
+        want = {(v, g[0], len(g)) for v, g in groups.items()}
+        df = spark.createDataFrame(edges, "citing string, cited string")
+        got = citation_cycles(df, f"{scratch_dir}/{trial}")
+        assert {tuple(r) for r in got.collect()} == want
+        assert {tuple(r) for r in citation_cycles(df, f"{scratch_dir}/{trial}").collect()} == want  # resumed
+
+
+def test_cores_equal_peeling_one_by_one(spark, scratch_dir):
+    rng = random.Random(9)
+    edges = [(f"{min(rng.randrange(40), rng.randrange(40))}", f"{rng.randrange(40)}") for _ in range(160)] + [("x", "x"), ("", "y"), ("z", "0")]
+    near = {}
+    for s, d in edges:
+        if s and d:
+            near.setdefault(s, set()).update({d} - {s})
+            near.setdefault(d, set()).update({s} - {d})
+    want, left, k = {}, {v: set(n) for v, n in near.items()}, 0
+    while left:
+        v = min(left, key=lambda x: len(left[x]))
+        k = max(k, len(left[v]))
+        want[v] = k
+        for u in left.pop(v):
+            left[u].discard(v)
+    df = spark.createDataFrame(edges, "citing string, cited string")
+    assert {r.patent: r.core for r in citation_cores(df, scratch_dir).collect()} == want
+    assert {r.patent: r.core for r in citation_cores(df, scratch_dir).collect()} == want
+
+
+def test_a_rank_round_leaves_the_edges_where_they_are(spark, scratch_dir):
+    edges = spark.range(1000).selectExpr("string(id) src", "string(id % 7) dst")
+    stored_by_key(spark, f"{scratch_dir}/edges", edges, "src")
+    for table in spark.catalog.listTables():
+        if table.name.startswith("plover_edges_"):
+            spark.sql(f"DROP TABLE {table.name}")  # as in a new session
+    stored = stored_by_key(spark, f"{scratch_dir}/edges", None, "src")
+    ranks = spark.range(1000).selectExpr("string(id) id", "1L out", "0.5D rank").hint("merge")
+    lines = _received(stored, ranks)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    join = max(i for i, line in enumerate(lines[:scan]) if "Join" in line)
+    assert "Bucketed: true" in lines[scan] and not any("Exchange" in line for line in lines[join:scan]), lines
+
+
+def test_long_citing_lists_are_sorted_in_pieces(spark):
+    edges = spark.range(40000).selectExpr("string(id * 7919 % 40000) citing", "if(id % 4 = 0, 'cold' || id % 100, 'hot') cited")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = sorted_pieces(edges).filter("cited = 'hot'").selectExpr("size(citing) n").collect()
+        assert len(pieces) > 3 and max(r.n for r in pieces) < 15000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot = citing_lists_array(edges).filter("cited = 'hot'").first().citing
+    assert hot == sorted(r.citing for r in edges.filter("cited = 'hot'").collect())
