@@ -21,6 +21,7 @@ from plover.operators import graph
 from plover.operators import sketches as sk
 from plover.operators import stars as st
 from plover.operators import wordcount as wc
+from plover.operators import wordsearch as ws
 from plover.plans import jobs
 from plover.plans.incremental import WordCountStore, merge_in_batches
 from plover.session import is_folder, run_dir
@@ -309,6 +310,30 @@ def word_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     return wc.tf_idf(wc.words_by_file(text, patterns), text.select("path").distinct().count())
 
 
+def phrase_search(spark: SparkSession, folder: str, phrases: tuple[str, ...] = ("of the", "All rights reserved.")) -> DataFrame:
+    """Every line with one of ``phrases``, from an index of the corpus."""
+    patterns = skip_patterns(spark, folder)
+    index = f"{run_dir(spark, 'phrase_search')}/index"
+    ws.write_word_index(lines(spark, folder, "text_lines"), patterns, index)
+    return ws.find_phrases(spark, index, phrases, patterns)
+
+
+def distinct_words_by_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cleaned words of every file, folder and the corpus, estimated from
+    one stored sketch a file."""
+    patterns = skip_patterns(spark, folder)
+    sketches = f"{run_dir(spark, 'distinct_words_by_folder')}/sketches"
+    ws.write_word_sketches(lines(spark, folder, "text_lines"), patterns, sketches)
+    return ws.distinct_words_by_folder(spark.read.parquet(sketches))
+
+
+def misspelt_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned words one typing error away from a word at least as frequent."""
+    counts = f"{run_dir(spark, 'misspelt_words')}/counts"
+    word_count_cleaned(spark, folder).write.parquet(counts)  # it is read several times
+    return ws.misspelt_words(spark.read.parquet(counts))
+
+
 def heavy_hitter_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     patterns = skip_patterns(spark, folder)
     physical = lines(spark, folder, "text_lines").select(F.explode(wc.physical_lines("line")).alias("line"))
