@@ -57,10 +57,33 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
-def _visit(part: Column) -> Column:
-    """What a part contributes to the formatted text."""
-    mark = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(mark)
+def _mark(part: Column) -> Column:
+    """An attachment's placeholder.  Its kind can neither end it nor pose as a
+    control string."""
+    name = F.regexp_replace(part["kind"], r"\W", "_")
+    return F.concat(F.lit("<|"), F.when(name.isin("turn", "says", "end"), F.concat(name, F.lit("_"))).otherwise(name), F.lit("|>"))
+
+
+def visit(parts: Column | str) -> Column:
+    """What the parts of a turn contribute to the formatted text.
+
+    Texts between two attachments are joined before they are escaped, so that none
+    can complete a control string which another begins.
+    """
+    parts = F.col(parts) if isinstance(parts, str) else parts
+    numbered = F.transform(parts, lambda p, i: F.when(~_is_text(p), i))
+    borders = F.concat(F.array(F.lit(-1)), F.array_compact(numbered), F.array(F.size(parts)))
+
+    def write(at: Column) -> Column:
+        def stretch(j: Column) -> Column:
+            texts = F.slice(parts, at[j] + 2, at[j + 1] - at[j] - 1)
+            text = F.array_join(F.transform(texts, lambda p: F.coalesce(p["text"], F.lit(""))), "")
+            return F.concat(escape(text), F.coalesce(_mark(F.get(parts, at[j + 1])), F.lit("")))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(at) - 2), stretch), "")
+
+    # As an array's only element, the borders are found once and not for every stretch.
+    return F.when(parts.isNotNull(), F.transform(F.array(borders), write)[0])
 
 
 def format_conversations(
@@ -77,7 +100,7 @@ def format_conversations(
     lists turn, part, kind, reference and tokens of every placeholder.  Part
     kinds other than text are written as placeholders of their name.
     """
-    says = F.array_join(F.transform(parts, _visit), "")
+    says = visit(parts)
     who = F.coalesce(F.col(role), F.lit(""))
     found = F.filter(
         F.transform(

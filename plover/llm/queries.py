@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import byte_bpe, licenses, line_dedup, line_quality, neighbours, packing, simhash
+from plover.llm import byte_bpe, chat, licenses, line_dedup, line_quality, neighbours, packing, simhash
 from plover.llm.divergence import source_divergence
 from plover.llm.fill_in_middle import fill_in_middle
 from plover.llm.language import fit_language_model, language_of
@@ -66,6 +66,22 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", F.size("notices").alias("n_notices"), "notices")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) and read
+    them back from the result: turns and the text to learn, as digests."""
+    made = chat.format_conversations(turns.select("conv_id", "turn", "role", chat.text_part("text").alias("parts")))
+    read = made.select("conv_id", "formatted", chat.read_turns("formatted").alias("turns"), chat.learned_text("formatted", "spans").alias("learned"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level tokens and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
