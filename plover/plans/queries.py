@@ -219,6 +219,18 @@ def submitted_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(reports, "job STRING, records BIGINT, rejected BIGINT, written BIGINT")
 
 
+def submitted_table_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the jobs that store tables as the submit command does, each on what the
+    one before stored, and report the rows each read and stored."""
+    source, base = folder.rstrip("/"), run_dir(spark, "submitted_table_jobs")
+    reports = [
+        submit.run(spark, ["citation_histogram", f"{source}/citation_lines.parquet", f"{base}/citation_histogram", "--table"]),
+        submit.run(spark, ["convert_table", f"{source}/star_lines.parquet", f"{base}/stars_data", "--table"]),
+        submit.run(spark, ["closest_stars", f"{base}/stars_data", f"{base}/closest_stars"]),
+    ]
+    return spark.createDataFrame(reports, "job STRING, table_name STRING, rows_read BIGINT, rows_stored BIGINT")
+
+
 # ------------------------------------------------------------------ text
 
 
@@ -307,7 +319,9 @@ def word_tf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """How typical every cleaned word is of every file it occurs in."""
     patterns = skip_patterns(spark, folder)
     text = lines(spark, folder, "text_lines")
-    return wc.tf_idf(wc.words_by_file(text, patterns), text.select("path").distinct().count())
+    counts = f"{run_dir(spark, 'word_tf_idf')}/counts"
+    wc.words_by_file(text, patterns).write.parquet(counts)  # it is read three times
+    return wc.tf_idf(spark.read.parquet(counts), text.select("path").distinct().count())
 
 
 def phrase_search(spark: SparkSession, folder: str, phrases: tuple[str, ...] = ("of the", "All rights reserved.")) -> DataFrame:
@@ -388,8 +402,10 @@ def stars_sequence_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- streaming
 
 
-def _stream_paths(spark: SparkSession, name: str) -> sj.StreamPaths:
-    return sj.StreamPaths.under(run_dir(spark, name))
+def _stream_paths(spark: SparkSession, name: str, work: str | None) -> sj.StreamPaths:
+    """Where a stream keeps its progress: in ``work``, from which a stopped one goes
+    on, or in a fresh folder."""
+    return sj.StreamPaths.under(work or run_dir(spark, name))
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -401,38 +417,38 @@ def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return sj.line_stream(spark, folder, file_glob=f"{name}.parquet")
 
 
-def word_count_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_streaming(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the text table through the maintained word count and return the
     published counts once every file is processed."""
-    paths = _stream_paths(spark, "word_count_streaming")
+    paths = _stream_paths(spark, "word_count_streaming", work)
     sj.word_count_stream(_table_stream(spark, folder, "text_lines"), paths).awaitTermination()
     return sj.word_counts_published(spark, paths)
 
 
-def word_count_cleaned_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_cleaned_streaming(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     patterns = skip_patterns(spark, folder)  # validated before any text is read
-    paths = _stream_paths(spark, "word_count_cleaned_streaming")
+    paths = _stream_paths(spark, "word_count_cleaned_streaming", work)
     sj.word_count_stream(
         _table_stream(spark, folder, "text_lines"), paths, patterns=patterns, case_sensitive=False
     ).awaitTermination()
     return sj.word_counts_published(spark, paths)
 
 
-def citation_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    paths = _stream_paths(spark, "citation_counts_streaming")
+def citation_counts_streaming(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    paths = _stream_paths(spark, "citation_counts_streaming", work)
     for query in sj.citation_counts_stream(_table_stream(spark, folder, "citation_lines"), paths):
         query.awaitTermination()
     return sj.citation_counts_published(spark, paths)
 
 
-def citation_histogram_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    paths = _stream_paths(spark, "citation_histogram_streaming")
+def citation_histogram_streaming(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    paths = _stream_paths(spark, "citation_histogram_streaming", work)
     sj.citation_histogram_stream(_table_stream(spark, folder, "citation_lines"), paths).awaitTermination()
     return sj.citation_histogram_published(spark, paths)
 
 
-def closest_stars_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    paths = _stream_paths(spark, "closest_stars_streaming")
+def closest_stars_streaming(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    paths = _stream_paths(spark, "closest_stars_streaming", work)
     sj.closest_stars_stream(_table_stream(spark, folder, "star_lines"), paths).awaitTermination()
     return sj.closest_stars_published(spark, paths)
 
@@ -447,10 +463,11 @@ def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ graph
 
 
-def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank over the distinct strict edges; rounds saved under the work folder."""
+def citation_pagerank(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """PageRank over the distinct strict edges.  Rounds are saved in ``work``, from
+    which a stopped run goes on, or in a fresh folder."""
     edges = _strict_edges(spark, folder, "citation_pagerank")
-    return graph.pagerank(edges, f"{run_dir(spark, 'citation_pagerank')}/rounds")
+    return graph.pagerank(edges, work or f"{run_dir(spark, 'citation_pagerank')}/rounds")
 
 
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ as literals, so it must stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The list is shipped inside every task's plan; refuse lists beyond this.
@@ -30,14 +30,17 @@ def distinct_patterns(table: DataFrame) -> DataFrame:
 
 def read_pattern_file(spark: SparkSession, path: str) -> DataFrame:
     """A pattern file read as UTF-8 text: ``seq`` (1-based line number) and
-    ``pattern``.  Each file is read whole so line order is kept."""
+    ``pattern``.  Each file is read whole so line order is kept; several files
+    follow one another by name."""
     whole = spark.read.text(path, wholetext=True)
     lines = whole.select(
+        F.col("_metadata.file_path").alias("file"),
         F.posexplode(
             F.split(F.regexp_replace("value", "(?:\r\n|\r|\n)\\z", ""), "\r\n|\r|\n", -1)
         ).alias("pos", "pattern")
     )
-    return lines.select((F.col("pos") + 1).cast("int").alias("seq"), "pattern")
+    # Pattern lists are small, so one task may number them.
+    return lines.select(F.row_number().over(Window.orderBy("file", "pos")).alias("seq"), "pattern")
 
 
 def collect_patterns(table: DataFrame) -> list[str]:

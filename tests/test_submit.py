@@ -55,3 +55,11 @@ def test_all_jobs_over_stored_tables_agree(spark, sf001):
     assert totals["citing_lists"][1:] == totals["citation_counts"][1:]
     assert totals["word_count"].written == q.word_count(spark, sf001).count()
     assert totals["word_count_cleaned"].written == q.word_count_cleaned(spark, sf001).count()
+
+
+def test_table_jobs_store_tables_that_outlast_them(spark, sf001):
+    reports = {r.job: r for r in q.submitted_table_jobs(spark, sf001).collect()}
+    stars = spark.read.parquet(f"{sf001}/star_lines.parquet").count()
+    assert (reports["convert_table"].rows_read, reports["convert_table"].rows_stored) == (stars, stars)
+    assert (reports["closest_stars"].rows_read, reports["closest_stars"].rows_stored) == (stars, 100)
+    assert reports["citation_histogram"].rows_stored == q.citation_histogram(spark, sf001).count()
