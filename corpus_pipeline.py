@@ -17,20 +17,21 @@ from plover.llm.queries import GOOD, pack_documents, table
 from plover.session import run_dir
 
 # A text is taken for none of the learned languages below this probability.
-# With few languages, one that mixes two of them still scores more.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score below the quality threshold."""
+    """Drop documents that score below the quality threshold.  Null texts are
+    scored as empty ones."""
     model = fit_quality_model(docs, table(spark, folder, "labels"))
     return docs.filter(quality_of("text", model) >= GOOD)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in none of the learned languages.
-    Without any labelled document nothing can be told, and all stay."""
-    model = fit_language_model(docs)
+    """Drop documents without letters, null texts too, and those in none of the
+    learned languages.  Without any labelled document nothing can be told, and all
+    stay."""
+    model = fit_language_model(docs, with_others=True)
     if model is None:
         return docs
     found = language_of("text", model)
@@ -38,7 +39,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unique_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take repeated passages out of the texts; ``n_chars`` follows the text."""
+    """Take repeated passages out of the texts; ``n_chars`` follows the text.  A
+    text of nothing else becomes empty; null and empty texts stay."""
     cleaned = line_dedup.remove_repeated_passages(docs)
     if "n_chars" in docs.columns:
         length = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -47,12 +49,14 @@ def unique_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every near-duplicate group."""
+    """Keep one document of every near-duplicate group.  Null and empty texts are
+    one group."""
     return simhash.keep_first(docs, shingle=3, max_bits=2)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in training sequences."""
+    """Place every document in training sequences; null and empty ones take a
+    single token, the end mark."""
     return pack_documents(docs)
 
 

@@ -131,30 +131,41 @@ def train(
     return model
 
 
+def in_no_language(text: str, seed: int) -> str:
+    """``text`` with its letters exchanged at random: it has words of the same
+    lengths, and spells none of them as its language does."""
+    letters = sorted({c for c in text.lower() if c.isalpha()})
+    other = np.random.default_rng(seed).permutation(letters or [""])
+    return text.lower().translate({ord(a): str(b) for a, b in zip(letters, other)})
+
+
 def fit_language_model(
-    docs: DataFrame,
-    text: str = "text",
-    language: str = "lang",
-    *,
-    per_language: int = 500,
-    sample_chars: int = 1000,
+    docs: DataFrame, text: str = "text", language: str = "lang", *, per_language: int = 500, with_others: bool = False
 ) -> LanguageModel | None:
     """Train on a bounded sample of labelled documents.
 
-    For each language, ``per_language`` documents are chosen by a hash of their
-    text, and one stretch of ``sample_chars`` characters of each is used.  Rows
-    without text or language teach nothing.  None if no row is left.
+    For each language, ``per_language`` whole texts are chosen by a hash.  Rows
+    without text or language teach nothing.  None if no row is left.  The network
+    ``with_others`` also learns to tell texts in none of the languages, for which
+    it gives ``UNDETERMINED``.
     """
-    length = F.length(text)
-    start = F.lit(1) + F.pmod(F.xxhash64(text), F.greatest(length - sample_chars, F.lit(1)))
-    sample = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
-        F.col(language).alias("language"),
-        F.substring(F.col(text), start.cast("int"), F.lit(sample_chars)).alias("piece"),
-        F.xxhash64(text, F.lit(1)).alias("draw"),
-    )
-    first = F.row_number().over(Window.partitionBy("language").orderBy("draw", "piece"))
-    rows = sample.withColumn("n", first).filter(F.col("n") <= per_language).orderBy("language", "n").collect()
-    return train([r.piece for r in rows], [r.language for r in rows])
+    given = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
+    labelled = given.select(F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text, F.lit(1)).alias("draw"))
+    sizes = labelled.groupBy("language").agg(F.count("*").alias("rows"))
+    # Each task passes on about its share of twice the sample, however many tasks there are.
+    share = F.lit(2.0 * per_language + 50) / F.col("rows")
+    # The network has an output for every language, so they are few.
+    drawn = labelled.join(F.broadcast(sizes), "language").filter(F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30))
+    first = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
+    chosen = drawn.withColumn("n", first).filter(F.col("n") <= per_language)
+    rows = chosen.select("language", "text").collect()
+    rows.sort()
+    texts, languages = [r.text for r in rows], [r.language for r in rows]
+    if with_others and texts:
+        few = range(0, len(texts), len(set(languages)))
+        texts += [in_no_language(texts[i], i) for i in few]
+        languages += [UNDETERMINED] * len(few)
+    return train(texts, languages)
 
 
 def _identify(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
