@@ -102,7 +102,7 @@ _CALLED = {
 }
 for _name, (_long, _short, _version) in _GNU.items():
     TEMPLATES.setdefault(_name, []).append(_GNU_NOTICE.format(_long, _version))
-    _CALLED[_name] = [f"the GNU {_long}, version {_version}", f"the GNU {_short}, version {_version}", f"the {_short} version {_version}"]
+    _CALLED[_name] = [f"the GNU {_long}, version {_version}", f"the GNU {_short}, version {_version}", f"the {_short} version {_version}", f"{_short} version {_version}"]
 for _short, _full in _CC.items():
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         _long = _full if _version == "4.0" else _full.replace("NoDerivatives", "NoDerivs")
@@ -114,6 +114,10 @@ for _short, _full in _CC.items():
         ]
 for _name, _names in _CALLED.items():
     TEMPLATES.setdefault(_name, []).extend(f"{_verb} under {_n}." for _verb in ("Licensed", "Released", "This work is licensed") for _n in _names)
+    TEMPLATES[_name].append(f"SPDX-License-Identifier: {_name}")
+# Short forms that name the number of clauses.
+for _clauses in ("2-Clause", "3-Clause"):
+    TEMPLATES["BSD"] += (f"{_form} BSD {_clauses}" for _form in ("SPDX-License-Identifier:", "License:", "Licensed under the"))
 
 # Words that tell licences of one family apart.
 _TELLING = set("""lesser affero lgpl agpl sa nd nc attribution sharealike noderivatives noderivs noncommercial
