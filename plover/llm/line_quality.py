@@ -147,3 +147,37 @@ def check_documents(
         .withColumn("kept", ~F.col("base_failed") & F.col("_depleted").isNull())
         .drop("_depleted")
     )
+
+
+def shared_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", host: str = "source", min_documents: int = 2) -> DataFrame:
+    """Lines that at least ``min_documents`` documents of one host contain, to review
+    what counts as boilerplate there.
+
+    Returns ``host`` and ``line`` as they are written, ``documents`` with the line,
+    its ``occurrences`` in them, and ``source_documents``, all documents of the host.
+    Lines end at CRLF, LF or CR; those of nothing but spaces, tabs and form feeds are
+    left out.  Documents are told apart by ``key``, and rows without one are none.
+    Null hosts are one host; documents with a null text count for their host only.
+    """
+    known = docs.filter(F.col(key).isNotNull()).select(F.col(host).alias("host"), F.col(key).alias("key"), F.col(text).alias("text"))
+    lines = known.select("host", "key", F.explode(F.split("text", "\r\n|\r|\n")).alias("line")).filter(F.col("line").rlike("[^ \t\f]"))
+    # Counted by document first, so many tasks share the places of a common line.
+    within = lines.groupBy("host", "line", "key").agg(F.count("*").alias("n"))
+    found = within.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("n").alias("occurrences"))
+    of_host = known.select("host", "key").distinct().groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("source_documents"))
+    common = found.filter(F.col("documents") >= min_documents)
+    joined = common.join(of_host, common["host"].eqNullSafe(of_host["_host"]))
+    return joined.select(F.col("host").alias(host), "line", "documents", "occurrences", "source_documents")
+
+
+SHARED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT source, doc_id, unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM documents WHERE doc_id IS NOT NULL
+), found AS (
+    SELECT source, line, count(DISTINCT doc_id) AS documents, count(*) AS occurrences
+    FROM lines WHERE regexp_matches(line, '[^ \t\f]') GROUP BY source, line HAVING count(DISTINCT doc_id) >= 2
+), sources AS (
+    SELECT source, count(DISTINCT doc_id) AS source_documents FROM documents GROUP BY source
+)
+SELECT found.*, source_documents FROM found JOIN sources ON found.source IS NOT DISTINCT FROM sources.source
+"""

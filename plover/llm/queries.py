@@ -106,6 +106,11 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality.check_documents(table(spark, folder, "documents"))
 
 
+def lines_shared_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that documents of one source share, to review what the quality rules remove."""
+    return line_quality.shared_lines(table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is a good one, learned from three quarters of the labels."""
     docs = table(spark, folder, "documents")
