@@ -22,10 +22,9 @@ TOKEN_PATTERN = "[^ \t\n\r\f]+"
 LINE_BREAK = "\r\n|\r|\n"
 FINAL_BREAK = "(?:\r\n|\r|\n)\\z"
 
-# Above this many skip patterns, a chain of nested regexp_replace calls gets
-# deep enough to overflow the JVM stack during code generation; the patterns
-# are then applied with a fold over an array literal instead.
-MAX_CHAINED_PATTERNS = 100
+# Nested regexp_replace calls in one expression.  A much longer chain gets deep
+# enough to overflow the JVM stack during code generation.
+CHAINED_PATTERNS = 50
 
 
 def _col(c: Column | str) -> Column:
@@ -57,15 +56,25 @@ def strip_patterns(text: Column | str, patterns: Sequence[str]) -> Column:
     """
     text = _col(text)
     active = [p for p in patterns if p != ""]
-    if len(active) <= MAX_CHAINED_PATTERNS:
-        for p in active:
-            text = F.regexp_replace(text, p, "")
-        return text
-    return F.aggregate(
-        F.array(*[F.lit(p) for p in active]),
-        text,
-        lambda acc, p: F.regexp_replace(acc, p, F.lit("")),
-    )
+    chains = [active[i : i + CHAINED_PATTERNS] for i in range(0, len(active), CHAINED_PATTERNS)]
+    if len(chains) <= 1:
+        return _strip_chain(text, active)
+
+    # A long list is applied chain by chain.  Every pattern has an expression of its
+    # own, so each task compiles it once and not again for every line.
+    def strip_next(stripped: Column, step: Column) -> Column:
+        branches = F.when(step == 0, _strip_chain(stripped, chains[0]))
+        for i, chain in enumerate(chains[1:], 1):
+            branches = branches.when(step == i, _strip_chain(stripped, chain))
+        return branches
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(chains) - 1)), text, strip_next)
+
+
+def _strip_chain(text: Column, patterns: Sequence[str]) -> Column:
+    for p in patterns:
+        text = F.regexp_replace(text, p, "")
+    return text
 
 
 def tokens(text: Column | str) -> Column:

@@ -58,10 +58,16 @@ def test_pattern_order_matters(spark):
     assert df.select(strip_patterns("s", [r"\.", "ab"])).collect()[1][0] == ""
 
 
-def test_many_patterns_fold_instead_of_chaining(spark):
+def test_many_patterns_apply_in_order(spark):
     pats = [f"x{i}y" for i in range(150)] + ["a"]
-    df = spark.createDataFrame([("banana x7y x149y",)], "s string")
-    assert df.select(strip_patterns("s", pats)).first()[0] == "bnn  "
+    df = spark.createDataFrame([("banana x7y x149y",), (None,), ("x1x149yy",)], "s string")
+    assert [r[0] for r in df.select(strip_patterns("s", pats)).collect()] == ["bnn  ", None, "x1y"]
+
+
+def test_thousands_of_patterns(spark):
+    pats = [rf"\bw{i}\b" for i in range(5000)]
+    df = spark.createDataFrame([("w0 w49 w50 w4999 w5000",)], "s string")
+    assert df.select(strip_patterns("s", pats)).first()[0] == "    w5000"
 
 
 def test_invalid_pattern_fails_before_counting(spark):
