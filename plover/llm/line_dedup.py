@@ -9,8 +9,8 @@ as the shortest one have a chosen chunk in common.
 
 Only documents with such a chunk are compared in full.  There, every chunk that an
 earlier place has too goes, forwards from each line and backwards from each line,
-so that a passage goes up to its exact edges.  Lines are believed to be equal once
-their bytes have been compared.
+so that a passage goes up to its exact edges.  Before all this the bytes of lines with
+the same hash are compared, and lines that differ get another hash.
 
 Everything here is built from DataFrame functions.
 """
@@ -45,8 +45,13 @@ def _line(chunk: Column) -> Column:
     return F.substring_index(chunk, "\n", 1)
 
 
-def _measured(line: Column) -> Column:
-    """The ``hash`` of a line and its number of ``words``."""
+def _hash(line: Column) -> Column:
+    return F.xxhash64(line)
+
+
+def _measured(line: Column, shared: Column) -> Column:
+    """The number of ``words`` of a line and the ``hash`` it is known by: another one
+    where different lines have a hash in ``shared``."""
 
     def measure(single: Column) -> Column:
         ends = F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit("")))
@@ -54,7 +59,17 @@ def _measured(line: Column) -> Column:
 
     # With one space after each word, there are as many spaces as words.
     spaced = F.ltrim(F.regexp_replace(F.concat(line, F.lit(" ")), r"\s+", " "))
-    return F.struct(F.xxhash64(line).alias("hash"), _once(spaced, measure).alias("words"))
+    known_by = F.when(F.array_contains(shared, _hash(line)), F.xxhash64(F.lit("line"), line)).otherwise(_hash(line))
+    return F.struct(known_by.alias("hash"), _once(spaced, measure).alias("words"))
+
+
+def _shared_hashes(texts: DataFrame, text: str) -> DataFrame:
+    """One row with the array ``shared``: hashes that lines of different bytes have.
+    They are so rare that it is tiny."""
+    # Copies of a line meet within each task first, so a common line is no burden.
+    by_hash = texts.select(F.explode(F.transform(chunks_of(text), _line)).alias("line")).groupBy(_hash(F.col("line")).alias("hash"))
+    differ = by_hash.agg((F.min("line") != F.max("line")).alias("differ")).filter("differ")
+    return differ.agg(F.collect_set("hash").alias("shared"))
 
 
 def _spread(places: DataFrame, found: DataFrame, on: str) -> DataFrame:
@@ -72,7 +87,7 @@ def _repeated(places: DataFrame, name: str) -> DataFrame:
 
 def _chunks(lines: DataFrame, words: int) -> DataFrame:
     """All chunks of ``words`` or more words: ``key``, ``content``, the places
-    ``low`` and ``high`` of the first and last line, the hashes of all ``lines``,
+    ``low`` and ``high`` of the first and last line, two hashes of all ``lines``,
     and for chunks that run forwards the ``chosen`` name near them."""
     each = Window.partitionBy("key", "content")
     so_far = F.sum("words").over(each.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -87,12 +102,16 @@ def _chunks(lines: DataFrame, words: int) -> DataFrame:
     both = placed.select("key", "content", "before", F.col("words").alias("own"), chunk(ahead).alias("f"), chunk(behind).alias("b"))
     name = F.when(F.col("f.words") >= words, F.struct(F.xxhash64("f.lines").alias("name"), F.col("f.low").alias("low")))
     named = both.withColumn("name", name).withColumn("chosen", F.min("name").over(ahead))
-    forwards = F.when((F.col("f.words") >= words) | F.col("chosen").isNotNull(), F.struct("f.*", "chosen"))
+
+    def found(chunk: str, chosen: Column) -> Column:
+        lines = F.struct(F.xxhash64(f"{chunk}.lines").alias("one"), F.xxhash64(F.lit("chunk"), f"{chunk}.lines").alias("two"))
+        return F.struct(f"{chunk}.low", f"{chunk}.high", f"{chunk}.words", lines.alias("lines"), chosen.alias("chosen"))
+
+    forwards = F.when((F.col("f.words") >= words) | F.col("chosen").isNotNull(), found("f", F.col("chosen")))
     # With fewer words before its last line, it is also the chunk that runs forwards from its first one.
     unlike = F.col("b.words") - F.col("own") >= words
-    backwards = F.when(unlike, F.struct("b.*", F.lit(None).cast("struct<name:bigint,low:int>").alias("chosen")))
-    found = named.select("key", "content", F.explode(F.array_compact(F.array(forwards, backwards))).alias("c"))
-    return found.select("key", "content", "c.*")
+    backwards = F.when(unlike, found("b", F.lit(None).cast("struct<name:bigint,low:int>")))
+    return named.select("key", "content", F.explode(F.array_compact(F.array(forwards, backwards))).alias("c")).select("key", "content", "c.*")
 
 
 def _without(text: Column, runs: Column) -> Column:
@@ -126,8 +145,9 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     spark = docs.sparkSession
     work = run_dir(spark, "passages")
     known = docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-    measured = F.transform(chunks_of(text), lambda c: _measured(_line(c)))
-    texts = known.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), measured.alias("lines"))
+    own = known.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    measured = F.transform(chunks_of("text"), lambda c: _measured(_line(c), F.col("shared")))
+    texts = own.crossJoin(F.broadcast(_shared_hashes(known, text))).select("key", "content", measured.alias("lines"))
     lines = texts.groupBy("key", "content").agg(F.first("lines").alias("lines")).select("key", "content", F.posexplode("lines").alias("place", "line"))
     _chunks(lines.select("key", "content", "place", "line.*").filter("words > 0"), min_words).write.parquet(f"{work}/chunks")
     chunks = spark.read.parquet(f"{work}/chunks")
@@ -137,21 +157,11 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     compared = chunks.filter(F.col("words") >= min_words).join(sharing, ["key", "content"], "left_semi").select("key", "content", "low", "high", "lines")
     _repeated(compared, "lines").write.parquet(f"{work}/repeated")  # it is needed twice
     repeated = spark.read.parquet(f"{work}/repeated")
-
-    # Copies of a line meet within each task first, so a common line is no burden.
-    bytes_of = known.select(F.explode(F.transform(chunks_of(text), _line)).alias("line")).groupBy(F.xxhash64("line").alias("hash"))
-    doubtful = (
-        bytes_of.agg((F.min("line") != F.max("line")).alias("differ"))
-        .filter("differ")
-        .join(repeated.select(F.explode("lines").alias("hash")), "hash", "left_semi")
-        .agg(F.collect_set("hash").alias("differ"))  # different lines with one hash are so rare that this is tiny
-    )
     later = _spread(compared, repeated, "lines").filter(F.struct("key", "content", "low") != F.col("first"))
-    sure = later.crossJoin(F.broadcast(doubtful)).filter(~F.arrays_overlap("lines", "differ"))
 
     in_order = Window.partitionBy("key", "content").orderBy("low")
     covered = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = sure.select("key", "content", "low", "high").withColumn("new", F.coalesce(F.col("low") > covered + 1, F.lit(True)).cast("int"))
+    apart = later.select("key", "content", "low", "high").withColumn("new", F.coalesce(F.col("low") > covered + 1, F.lit(True)).cast("int"))
     runs = apart.withColumn("run", F.sum("new").over(in_order)).groupBy("key", "content", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     drop = runs.groupBy(F.col("key").alias("_key"), F.col("content").alias("_content")).agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("_runs"))
     # The row stands in a struct, so its columns cannot clash with those above.

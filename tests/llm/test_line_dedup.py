@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from plover.llm import line_dedup
 from tests.llm.samples import prose
 
@@ -76,3 +78,11 @@ def test_long_repeated_texts(spark):
     text = "\n".join(prose(i, 3) for i in range(20000))
     got = cleaned(spark, [(1, text), (2, f"own\n{text}\nend"), (3, "x y\n" * 20000)])
     assert got == {1: text, 2: "own\nend", 3: "x y"}
+
+
+def test_different_lines_with_one_hash(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_hash", lambda line: F.length(line).cast("bigint"))
+    passage = [prose(i, 12) for i in range(5)]
+    other = [line.replace("s", "z").replace("t", "s") for line in passage]  # as long, line by line
+    rows = [(1, "\n".join(passage)), (2, "\n".join(other)), (3, "\n".join(["own", *passage, "end"]))]
+    assert cleaned(spark, rows) == {1: rows[0][1], 2: rows[1][1], 3: "own\nend"}
