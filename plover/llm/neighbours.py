@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plover.llm.sampling import bounded_sample
 from plover.session import run_dir
 
 BLOCK = 2048  # vectors or queries in one block
@@ -140,7 +141,7 @@ def nearest(
     that are null, zero, of another length than most or hold a null or
     non-finite value take no part; a row repeated entirely counts once.
 
-    The index is fitted to ``sample_rows`` vectors chosen by hash and holds all
+    The index is fitted to about ``sample_rows`` vectors chosen by hash and holds all
     vectors, about ``per_cell`` to a cell and in at most 65,536 cells.
     ``recall`` is what the search aims for on the sample.
     """
@@ -157,7 +158,7 @@ def nearest(
     if lengths is None:
         return spark.createDataFrame([], result)
     rows = rows.filter(F.size("vector") == lengths["length"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()
+    sample = sorted(bounded_sample(rows.select("id", "vector"), sample_rows, "id", "vector").collect())
     centroids = int(np.clip(np.sqrt(lengths["count"] / per_cell), 1, 256))
     index = fit_index(np.array([r.vector for r in sample], dtype=np.float64), centroids, k, recall)
 
