@@ -59,7 +59,7 @@ def _measured(line: Column, shared: Column) -> Column:
 
     # With one space after each word, there are as many spaces as words.
     spaced = F.ltrim(F.regexp_replace(F.concat(line, F.lit(" ")), r"\s+", " "))
-    known_by = F.when(F.array_contains(shared, _hash(line)), F.xxhash64(F.lit("line"), line)).otherwise(_hash(line))
+    known_by = F.when((F.size(shared) > 0) & F.array_contains(shared, _hash(line)), F.xxhash64(F.lit("line"), line)).otherwise(_hash(line))
     return F.struct(known_by.alias("hash"), _once(spaced, measure).alias("words"))
 
 
