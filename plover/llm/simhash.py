@@ -121,6 +121,30 @@ def close_pairs(prints: DataFrame, max_bits: int, *, compared: int = 32) -> Data
     return pairs.toDF("a", "b").union(_dense_links(dense, max_bits)).distinct()
 
 
+def _place(key: Column | str, content: Column | str) -> Column:
+    """Where a text stands, in the order of keys with null last, then of text hashes."""
+    return F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), F.col(content).alias("content"))
+
+
+def _groups(docs: DataFrame, key: str, text: str, shingle: int, max_bits: int, work: str) -> tuple[DataFrame, DataFrame]:
+    """The ``place`` and fingerprint ``fp`` of every row; and for every distinct
+    fingerprint its number of ``rows`` and the ``first`` place of its group.
+
+    Texts are read once.  From here on only places and fingerprints move.
+    """
+    spark = docs.sparkSession
+    own = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), fingerprint_of(text, shingle).alias("fp"))
+    own.select(_place("key", "content").alias("place"), "fp").write.parquet(f"{work}/prints")
+    rows = spark.read.parquet(f"{work}/prints")
+    rows.groupBy("fp").agg(F.min("place").alias("place"), F.count("*").alias("rows")).write.parquet(f"{work}/distinct")
+    prints = spark.read.parquet(f"{work}/distinct")
+    reach = smallest_reachable(close_pairs(prints.select("fp"), max_bits), work)
+    placed = prints.join(reach, prints["fp"] == reach["id"], "left").select("fp", "rows", "place", F.coalesce("component", "fp").alias("group"))
+    firsts = placed.groupBy("group").agg(F.min("place").alias("first"))
+    placed.join(firsts, "group").select("fp", "rows", "first").write.parquet(f"{work}/groups")
+    return rows, spark.read.parquet(f"{work}/groups")
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -130,33 +154,24 @@ def near_duplicate_groups(
     Rows with a null key belong to groups but never name them; a group of such
     rows alone has a null component.  Texts without words form one group.
     """
-    spark = docs.sparkSession
-    work = run_dir(spark, "simhash")
-    docs.select(F.col(key).alias("key"), fingerprint_of(text, shingle).alias("fp")).write.parquet(f"{work}/prints")
-    rows = spark.read.parquet(f"{work}/prints")
-    rows.groupBy("fp").agg(F.min("key").alias("key")).write.parquet(f"{work}/distinct")
-    prints = spark.read.parquet(f"{work}/distinct")
-    reach = smallest_reachable(close_pairs(prints.select("fp"), max_bits), work)
-    placed = prints.join(reach, prints["fp"] == reach["id"], "left").select(
-        "fp", "key", F.coalesce("component", "fp").alias("group")
-    )
-    named = placed.groupBy("group").agg(F.min("key").alias("component"))
-    groups = placed.join(named, "group").select("fp", "component")
-    return rows.join(groups, "fp").select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component")
+    rows, groups = _groups(docs, key, text, shingle, max_bits, run_dir(docs.sparkSession, "simhash"))
+    # Fingerprints of more than a thousandth of all rows are fewer than a thousand;
+    # their rows stay where they are, so no task gets all copies of one text.
+    common = F.broadcast(groups.filter(F.col("rows") > rows.count() / 1000))
+    others = rows.join(common, "fp", "left_anti").join(groups, "fp")
+    columns = F.col("place.key").alias(key), F.col("fp").alias("fingerprint"), F.col("first.key").alias("component")
+    return rows.join(common, "fp").select(*columns).union(others.select(*columns))
 
 
 def keep_first(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with
-    the smallest key stays (a null key comes last), with all its columns."""
-    groups = near_duplicate_groups(docs, key=key, text=text, shingle=shingle, max_bits=max_bits)
-    first = F.min_by("fingerprint", F.struct(F.col(key).isNull(), key)).alias("_fp")
-    group = F.coalesce(F.col("component").cast("string"), F.concat(F.lit("?"), F.col("fingerprint").cast("string")))
-    chosen = groups.groupBy(group.alias("_group")).agg(first).select("_fp")
+    the smallest key stays (a null key comes last), with all its columns.  Of rows
+    that agree in key and text, any one stays."""
+    _, groups = _groups(docs, key, text, shingle, max_bits, run_dir(docs.sparkSession, "simhash"))
+    chosen = groups.select(F.col("first").alias("place")).distinct()
     # The row stands in a struct, so its columns cannot clash with those added.
-    rows = docs.select(F.struct("*").alias("row"), fingerprint_of(text, shingle).alias("print"))
-    order = (F.col(f"row.`{c}`").asc_nulls_last() for c in (key, text))
-    nth = F.row_number().over(Window.partitionBy("print").orderBy(*order))
-    single = rows.withColumn("nth", nth).filter("nth = 1")
-    return single.join(chosen, single["print"] == chosen["_fp"], "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("content"))
+    placed = rows.select("row", _place("key", "content").alias("place")).join(chosen, "place", "left_semi")
+    return placed.groupBy("place").agg(F.first("row").alias("row")).select("row.*")

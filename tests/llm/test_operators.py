@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -297,6 +299,22 @@ def test_close_fingerprints_are_connected(spark, scratch_dir, compared):
     assert all(got.get(p, p) == root(p) for p in points)
 
 
+def test_fingerprint_is_the_majority_of_each_bit():
+    for text in ["", " \n", "One", "a B", "a b c", "a b a b a b", "Ça  VA\tbien\n\nça va", "x\u00a0y z \u2003 w", prose(3, 400)]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) % 2**64 == want
+
+
+def test_repeated_rows_and_shared_keys_leave_one_document(spark):
+    rows = [(1, prose(5, 300)), (1, prose(5, 300)), (1, prose(6, 300)), (None, prose(7, 300)), (None, prose(7, 300)), (2, prose(6, 300))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("place", F.map_from_arrays(F.array("text"), F.array("text")))
+    kept = simhash.keep_first(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, rows[0][1]), (1, rows[2][1]), (0, rows[3][1])])
+
+
 def test_one_document_of_each_group_stays(spark, odd_docs, no_docs):
     assert simhash.simhash("Ab c") == spark.sql("select xxhash64('ab c') x").first().x
     rows = [(i, prose(5, 300), 1) for i in (9, 4, 7)] + [(20, prose(6, 300), 1), (21, prose(8, 300), 1)]
