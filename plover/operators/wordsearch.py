@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from plover.functions.text import clean, physical_lines, tokens
 from plover.operators.wordcount import clean_lines
 
-INDEX_SCHEMA = "word STRING, line_id BIGINT, line_no INT, positions ARRAY<INT>"
+INDEX_SCHEMA = "word STRING, line_id BIGINT, line_no INT, position INT"
+TEXT_PER_FILE = 16_000_000  # characters of text whose words one task sorts, about 3 million words
 SKETCH_BITS = 14  # 2 to this power cells, for a standard error under 1 %
 
 # ------------------------------------------------------------------- phrases
@@ -19,15 +20,16 @@ SKETCH_BITS = 14  # 2 to this power cells, for a standard error under 1 %
 
 def write_word_index(lines: DataFrame, patterns: Sequence[str], path: str) -> None:
     """Store where every cleaned word stands: ``word``, ``line_id``, ``line_no``
-    and its ``positions`` on the line.
+    and its ``position`` on the line, one row per occurrence.
 
     Words are sorted across files, so a search reads only the parts that can hold
-    its words.
+    its words.  Nothing is collected before the words are dealt out, and there are
+    more files for more text, so no task has to hold more words than others.
     """
-    placed = clean_lines(lines, patterns).select("line_id", "line_no", F.posexplode(tokens("line")).alias("pos", "word"))
-    lists = placed.groupBy("word", "line_id", "line_no").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
-    sorted_words = lists.repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id")
-    sorted_words.select("word", "line_id", "line_no", "positions").write.mode("errorifexists").parquet(path)
+    placed = clean_lines(lines, patterns).select("line_id", "line_no", F.posexplode(tokens("line")).alias("position", "word"))
+    characters = lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    sorted_words = placed.repartitionByRange(1 + characters // TEXT_PER_FILE, "word", "line_id").sortWithinPartitions("word", "line_id")
+    sorted_words.select("word", "line_id", "line_no", "position").write.mode("errorifexists").parquet(path)
 
 
 def find_phrases(spark: SparkSession, index: str, phrases: Sequence[str], patterns: Sequence[str]) -> DataFrame:
@@ -44,7 +46,7 @@ def find_phrases(spark: SparkSession, index: str, phrases: Sequence[str], patter
     looked_up = spark.createDataFrame(terms, "phrase STRING, nth INT, word STRING, n INT")
     stored = spark.read.schema(INDEX_SCHEMA).parquet(index).filter(F.col("word").isin(list({t[2] for t in terms})))
     # The phrases are arguments of the call, so their words are few.
-    starts = stored.join(F.broadcast(looked_up), "word").select("phrase", "n", "line_id", "line_no", F.explode(F.transform("positions", lambda p: p - F.col("nth"))).alias("start"))
+    starts = stored.join(F.broadcast(looked_up), "word").select("phrase", "n", "line_id", "line_no", (F.col("position") - F.col("nth")).alias("start"))
     whole = starts.groupBy("phrase", "n", "line_id", "line_no", "start").agg(F.count("*").alias("found")).filter("found = n")
     return whole.groupBy("phrase", "line_id", "line_no").agg(F.array_sort(F.collect_list("start")).alias("positions"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from plover.operators import wordsearch as ws
 from plover.operators.wordcount import clean_lines
 from plover.plans import queries as q
@@ -60,3 +62,18 @@ def test_misspelt_words_equal_comparing_all(spark):
     want = {(a, b, counts[a], counts[b]) for i, a in enumerate(order) for b in order[i + 1 :] if near(a, b)}
     got = [tuple(r) for r in ws.misspelt_words(spark.createDataFrame(list(counts.items()), "word STRING, count BIGINT")).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_index_has_more_files_for_more_text(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ws, "TEXT_PER_FILE", 1000)
+    lines = spark.range(400).selectExpr("id line_id", "'a' path", "'w' || id || ' the the' line")
+    ws.write_word_index(lines, [], f"{scratch_dir}/index")
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch_dir}/index").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) < 400
+
+
+def test_index_has_a_row_for_every_occurrence(spark, scratch_dir):
+    lines = spark.createDataFrame([(1, "a", "b a b\na"), (2, "a", "")], LINES)
+    ws.write_word_index(lines, [], f"{scratch_dir}/index")
+    stored = spark.read.schema(ws.INDEX_SCHEMA).parquet(f"{scratch_dir}/index")
+    assert sorted(tuple(r) for r in stored.collect()) == [("a", 1, 0, 1), ("a", 1, 1, 0), ("b", 1, 0, 0), ("b", 1, 0, 2)]
