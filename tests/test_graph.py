@@ -214,3 +214,13 @@ def test_long_citing_lists_are_sorted_in_pieces(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     hot = citing_lists_array(edges).filter("cited = 'hot'").first().citing
     assert hot == sorted(r.citing for r in edges.filter("cited = 'hot'").collect())
+
+
+def test_core_rounds_look_again_only_at_patents_that_lost_support(spark, scratch_dir):
+    # A made-up chain, which is peeled from both ends, beside a group of six that keeps its links.
+    group = [(f"g{a}", f"g{b}") for a in range(6) for b in range(a)]
+    df = spark.createDataFrame([(f"c{i:02}", f"c{i + 1:02}") for i in range(12)] + group, "citing string, cited string")
+    got = {r.patent: r.core for r in citation_cores(df, scratch_dir).collect()}
+    assert got == {f"c{i:02}": 1 for i in range(13)} | {f"g{i}": 5 for i in range(6)}
+    looked_at = spark.read.parquet(f"{scratch_dir}/changed")
+    assert looked_at.filter("patent like 'c%'").count() and not looked_at.filter("patent like 'g%'").count()
