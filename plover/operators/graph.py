@@ -224,6 +224,11 @@ def connected_components(edges: DataFrame, work_path: str, *, max_rounds: int |
 # --------------------------------------------------------------- generations
 
 
+def _citing(links: DataFrame, cited: DataFrame) -> DataFrame:
+    """The patents that cite any of ``cited``."""
+    return links.join(cited, "cited").select(F.col("citing").alias("patent")).distinct()
+
+
 def citing_generations(edges: DataFrame, root: str, work_path: str) -> DataFrame:
     """Every patent that cites ``root`` directly or through others: ``patent``
     and ``generation``, the fewest citations between them; ``root`` itself is 0.
@@ -236,17 +241,18 @@ def citing_generations(edges: DataFrame, root: str, work_path: str) -> DataFrame
     rounds = f"{work}/generations"
     last = _latest_round(spark, rounds)
     if last is None:
-        edges.select("citing", "cited").distinct().write.mode("overwrite").parquet(f"{work}/edges")
+        links = stored_by_key(spark, f"{work}/edges", edges.select("citing", "cited"), "cited")
         spark.createDataFrame([(root,)], "patent STRING").write.mode("overwrite").parquet(f"{rounds}/round=0")
         last = 0
-    links = spark.read.parquet(f"{work}/edges")
+    else:
+        links = stored_by_key(spark, f"{work}/edges", None, "cited")
 
     def reached() -> DataFrame:
         return spark.read.schema("patent STRING, round INT").parquet(rounds)
 
     for r in count(last + 1):
         before = reached().filter(F.col("round") == r - 1).select(F.col("patent").alias("cited"))
-        citing = links.join(before, "cited").select(F.col("citing").alias("patent")).distinct()
+        citing = _citing(links, before)
         known = reached().filter(F.col("round") < r).select("patent")
         citing.join(known, "patent", "left_anti").write.mode("overwrite").parquet(f"{rounds}/round={r}")
         if spark.read.schema("patent STRING").parquet(f"{rounds}/round={r}").isEmpty():

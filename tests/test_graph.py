@@ -11,6 +11,7 @@ import pytest
 from plover.operators.citations import citing_lists_array, sorted_pieces
 from plover.operators.graph import (
     NotConverged,
+    _citing,
     _received,
     citation_cores,
     citation_cycles,
@@ -216,6 +217,17 @@ def test_long_citing_lists_are_sorted_in_pieces(spark):
     assert hot == sorted(r.citing for r in edges.filter("cited = 'hot'").collect())
 
 
+def test_a_generation_leaves_the_edges_where_they_are(spark, scratch_dir):
+    edges = spark.range(1000).selectExpr("string(id) citing", "string(id % 7) cited")
+    citing_generations(edges, "3", scratch_dir)
+    stored = stored_by_key(spark, f"{scratch_dir}/edges", None, "cited")
+    before = spark.range(1000).selectExpr("string(id) cited").hint("merge")
+    lines = _citing(stored, before)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    join = max(i for i, line in enumerate(lines[:scan]) if "Join" in line)
+    assert "Bucketed: true" in lines[scan] and not any("Exchange" in line for line in lines[join:scan]), lines
+
+
 def test_core_rounds_look_again_only_at_patents_that_lost_support(spark, scratch_dir):
     # A made-up chain, which is peeled from both ends, beside a group of six that keeps its links.
     group = [(f"g{a}", f"g{b}") for a in range(6) for b in range(a)]
