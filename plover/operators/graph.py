@@ -11,6 +11,7 @@ round.  Only one number per round (a convergence measure) reaches the driver.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,22 @@ def stored_by_key(spark: SparkSession, path: str, edges: DataFrame | None, key:
     return spark.table(name)
 
 
+def _frequent(df: DataFrame, column: str) -> list:
+    """Every value found in more than a thousandth of the rows, perhaps with others;
+    a few thousand at most."""
+    return df.freqItems([column], 0.001).first()[0] or []
+
+
+def _joined(rows: DataFrame, one_each: DataFrame, key: str, frequent: list, how: str = "inner") -> DataFrame:
+    """``rows`` joined with the one row for its ``key``.  Rows with a ``frequent`` key
+    stay where they are, since a shuffle would bring all of them to one task."""
+    if not frequent:
+        return rows.join(one_each, key, how)
+    often = F.col(key).isin(frequent)
+    near = rows.filter(often).join(F.broadcast(one_each.filter(often)), key, how)
+    return rows.filter(~often).join(one_each, key, how).union(near)
+
+
 # ------------------------------------------------------------------ pagerank
 
 
@@ -262,68 +279,107 @@ def citing_generations(edges: DataFrame, root: str, work_path: str) -> DataFrame
 # ------------------------------------------------------------- cycles, cores
 
 
-def _named(edges: DataFrame) -> DataFrame:
-    """Distinct edges ``src``, ``dst``; empty ids name no patent."""
-    return edges.filter("citing != '' and cited != ''").select(F.col("citing").alias("src"), F.col("cited").alias("dst")).distinct()
+def _kept_by_key(spark: SparkSession, path: str, make: Callable[[], DataFrame], key: str) -> DataFrame:
+    """The edges ``make`` gives, stored by ``key``, unless an earlier run stored them whole."""
+    return stored_by_key(spark, path, None if finished_steps(spark, path, "buckets") else make(), key)
+
+
+def _trimmed(spark: SparkSession, left: DataFrame, path: str) -> DataFrame:
+    """``left`` without patents that cite none or that none cites, as long as that
+    removes a good part of the edges."""
+    size = left.count()
+    while size:
+        cited, citing = left.select(F.col("dst").alias("src")).distinct(), left.select(F.col("src").alias("dst")).distinct()
+        trimmed = saved(spark, f"{path}/trimmed={size}", lambda: _joined(left.join(cited, "src", "left_semi"), citing, "dst", _frequent(left, "dst"), "left_semi"))
+        before, left, size = size, trimmed, trimmed.count()
+        if size > 0.9 * before:
+            break
+    return left
+
+
+def _starts(left: DataFrame, most: int | None) -> DataFrame:
+    """Patents that cite and are cited, each with itself as ``label``.  Labels of those
+    with many links either way are smaller.  With ``most``, only that many of them."""
+    cites = left.groupBy(F.col("src").alias("patent")).agg(F.count("*").alias("cites"))
+    cited = left.groupBy(F.col("dst").alias("patent")).agg(F.count("*").alias("cited"))
+    label = F.struct((-F.least("cites", "cited")).alias("links"), F.col("patent").alias("start"))
+    starts = cites.join(cited, "patent").select("patent", label.alias("label"))
+    return starts if most is None else starts.orderBy("label").limit(most)
+
+
+def _spread(spark: SparkSession, left: DataFrame, starts: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The smallest label that reaches each patent along ``left``: ``patent``, ``start``.
+
+    A round follows only the edges of patents whose label became smaller.
+    """
+    new = saved(spark, f"{path}/round=0", starts)
+    rounds = spark.read.schema("patent STRING, label STRUCT<links: BIGINT, start: STRING>, round INT")
+
+    def lowest(before: int) -> DataFrame:
+        return rounds.parquet(path).filter(F.col("round") < before).groupBy("patent").agg(F.min("label").alias("label"))
+
+    for k in count(1):
+        told = left.join(new.withColumnRenamed("patent", "src"), "src").groupBy(F.col("dst").alias("patent")).agg(F.min("label").alias("told"))
+        lower = told.join(lowest(k), "patent", "left").filter("label is null or told < label")
+        new = saved(spark, f"{path}/round={k}", lambda: lower.select("patent", F.col("told").alias("label")))
+        if new.isEmpty():
+            return lowest(k).select("patent", F.col("label.start").alias("start"))
+
+
+def _alike(left: DataFrame, reached: DataFrame) -> DataFrame:
+    """The edges of ``left`` between patents with the same ``start``, or with none,
+    that end at a patent that cites others."""
+    citing = left.select(F.col("src").alias("patent")).distinct().join(reached, "patent", "left").toDF("dst", "dst_start")
+    both = _joined(left.join(reached.toDF("src", "start"), "src", "left"), citing, "dst", _frequent(left, "dst"))
+    return both.filter("start <=> dst_start").select("src", "dst", "start")
+
+
+def _returning(spark: SparkSession, alike: DataFrame, path: str) -> DataFrame:
+    """Patents that reach the start they were reached from: ``patent``, ``start``."""
+    new = saved(spark, f"{path}/round=0", lambda: alike.filter("start is not null").select(F.col("start").alias("patent"), "start").distinct())
+    rounds = spark.read.schema("patent STRING, start STRING, round INT")
+    for k in count(1):
+        citing = alike.join(new.select(F.col("patent").alias("dst")), "dst").select(F.col("src").alias("patent"), "start").distinct()
+        known = rounds.parquet(path).filter(F.col("round") < k)
+        new = saved(spark, f"{path}/round={k}", lambda: citing.join(known, "patent", "left_anti"))
+        if new.isEmpty():
+            return known.select("patent", "start")
 
 
-def citation_cycles(edges: DataFrame, work_path: str) -> DataFrame:
+def citation_cycles(edges: DataFrame, work_path: str, *, first_starts: int = 1000) -> DataFrame:
     """Patents on a circle of citations: ``patent``, ``circle`` (the smallest id
     of those it shares circles with) and ``patents`` (their number).
 
-    Patents that cite none or that none cites are on no circle and are trimmed
-    first.  Then every patent learns the smallest id it can be reached from.  Those
-    that also reach that patent are on circles with it; what else shares an id is
-    looked at again.  All steps are saved under ``work_path``, and a later call
-    with the same folder goes on from there.
+    Patents are followed from some starts along the citations.  Those that also lead
+    back to the start that reached them are on circles with it; edges between others
+    with the same start, or with none, are looked at again.  Large groups are found
+    from the ``first_starts`` patents with most links; then patents that cite none or
+    that none cites are trimmed, and all that are left are starts.  All steps are
+    saved under ``work_path``, and a later call with the same folder goes on from there.
     """
     spark = edges.sparkSession
     work = work_path.rstrip("/")
-    given = saved(spark, f"{work}/edges", lambda: _named(edges))
+    named = edges.filter("citing != '' and cited != ''").select(F.col("citing").alias("src"), F.col("cited").alias("dst"))
+    given = _kept_by_key(spark, f"{work}/edges", lambda: named, "src")
     left = given.filter("src != dst")
-    found = given.filter("src = dst").select(F.col("src").alias("patent"), F.col("src").alias("circle"))
+    found = spark.createDataFrame([], "patent STRING, start STRING")
     for r in count():
-        size = left.count()
-        while size:
-            step = f"{work}/round={r}/trimmed={size}"
-            cited, citing = left.select(F.col("dst").alias("src")).distinct(), left.select(F.col("src").alias("dst")).distinct()
-            trimmed = saved(spark, step, lambda: left.join(cited, "src", "left_semi").join(citing, "dst", "left_semi"))
-            before, left, size = size, trimmed, trimmed.count()
-            if size > 0.9 * before:  # the rest is done by the steps below
-                break
-        if not size:
+        step = f"{work}/round={r}"
+        if r:
+            left = _trimmed(spark, left, step)
+        if left.isEmpty():
             break
-        labels = left.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("label", F.col("id"))
-        for k in count():  # the smallest id that reaches each patent
-            reached = left.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("label").alias("_label"))
-            lower = labels.join(reached, labels["id"] == reached["dst"], "left")
-            best = F.least("label", "_label")
-            labels = saved(spark, f"{work}/round={r}/label={k}", lambda: lower.select("id", best.alias("label"), (best < F.col("label")).alias("new")))
-            changed = not labels.filter("new").isEmpty()
-            labels = labels.select("id", "label")
-            if not changed:
-                break
-        ends = [labels.select(F.col("id").alias(c), F.col("label").alias(f"{c}_label")) for c in ("src", "dst")]
-        same = left.join(ends[0], "src").join(ends[1], "dst").filter("src_label = dst_label").select("src", "dst", F.col("src_label").alias("circle"))
-        alike = saved(spark, f"{work}/round={r}/alike", lambda: same)
-        members = new = alike.select(F.col("circle").alias("patent"), "circle").distinct()
-        for k in count():  # those that reach it, step by step
-            citing = alike.join(new.select(F.col("patent").alias("dst")), "dst").select(F.col("src").alias("patent"), "circle").distinct()
-            fresh = citing.join(members, "patent", "left_anti")
-            new = saved(spark, f"{work}/round={r}/member={k}", lambda: fresh)
-            if new.isEmpty():
-                break
-            members = members.union(new)
-        circles = saved(spark, f"{work}/round={r}/members", lambda: members)
-        real = circles.groupBy("circle").agg(F.count("*").alias("n")).filter("n > 1").select("circle")
-        found = found.union(circles.join(real, "circle", "left_semi").select("patent", "circle"))
-        gone = circles.select("patent")
-        rest = alike.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti").select("src", "dst")
-        left = saved(spark, f"{work}/round={r}/left", lambda: rest)
-    # A patent citing itself may be on a larger circle too, whose smallest id is no larger.
-    groups = found.groupBy("patent").agg(F.min("circle").alias("circle"))
-    sizes = groups.groupBy("circle").agg(F.count("*").alias("patents"))
-    return groups.join(sizes, "circle").select("patent", "circle", "patents")
+        reached = _spread(spark, left, lambda: _starts(left, None if r else first_starts), f"{step}/reached")
+        alike = _kept_by_key(spark, f"{step}/alike", lambda: _alike(left, reached), "dst")
+        members = _returning(spark, alike, f"{step}/members")
+        gone = members.select("patent")
+        rest = alike.join(gone.toDF("dst"), "dst", "left_anti").join(gone.toDF("src"), "src", "left_anti").select("src", "dst")
+        left = saved(spark, f"{step}/left", lambda: rest)
+        found = found.union(members)
+    groups = found.groupBy("start").agg(F.min("patent").alias("circle"), F.count("*").alias("patents")).filter("patents > 1")
+    circles = found.join(groups, "start").select("patent", "circle", "patents")
+    alone = given.filter("src = dst").select(F.col("src").alias("patent")).join(circles, "patent", "left_anti")
+    return circles.union(alone.select("patent", F.col("patent").alias("circle"), F.lit(1).cast("bigint")))
 
 
 def _h_index(near: DataFrame) -> DataFrame:

@@ -171,6 +171,16 @@ def test_cycles_equal_mutual_reach(spark, scratch_dir):
         assert {tuple(r) for r in citation_cycles(df, f"{scratch_dir}/{trial}").collect()} == want  # resumed
 
 
+def test_cycle_rounds_follow_only_what_changed(spark, scratch_dir):
+    # A made-up ring, a chain leading to it and a pair that one start does not reach.
+    ring = [(f"r{i}", f"r{(i + 1) % 4}") for i in range(4)]
+    df = spark.createDataFrame(ring + [("x0", "x1"), ("x1", "r3"), ("y0", "y1"), ("y1", "y0")], "citing string, cited string")
+    got = {tuple(r) for r in citation_cycles(df, scratch_dir, first_starts=1).collect()}
+    assert got == {(f"r{i}", "r0", 4) for i in range(4)} | {("y0", "y0", 2), ("y1", "y0", 2)}
+    reached = spark.read.parquet(f"{scratch_dir}/round=0/reached")
+    assert sorted(r.patent for r in reached.collect()) == [f"r{i}" for i in range(4)]
+
+
 def test_cores_equal_peeling_one_by_one(spark, scratch_dir):
     rng = random.Random(9)
     edges = [(f"{min(rng.randrange(40), rng.randrange(40))}", f"{rng.randrange(40)}") for _ in range(160)] + [("x", "x"), ("", "y"), ("z", "0")]
