@@ -60,9 +60,9 @@ def stored_by_key(spark: SparkSession, path: str, edges: DataFrame | None, key:
 
 
 def _frequent(df: DataFrame, column: str) -> list:
-    """Every value found in more than a thousandth of the rows, perhaps with others;
-    a few thousand at most."""
-    return df.freqItems([column], 0.001).first()[0] or []
+    """Every value found in more than a hundredth of the rows, perhaps with others;
+    about a hundred at most."""
+    return df.freqItems([column], 0.01).first()[0] or []
 
 
 def _joined(rows: DataFrame, one_each: DataFrame, key: str, frequent: list, how: str = "inner") -> DataFrame:
@@ -163,26 +163,24 @@ def pagerank(
 # ---------------------------------------------------------------- components
 
 
-def _contract(pairs: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over pairs ``a`` > ``b``.
+def _lowest(pairs: DataFrame) -> DataFrame:
+    """The smallest ``b`` linked to each ``a``, as ``low``."""
+    return pairs.groupBy("a").agg(F.min("b").alias("low"))
 
-    First every larger neighbour of a vertex is linked to the smallest vertex
-    around it, then every vertex's smaller neighbours are linked to the
-    smallest of them.  Components stay as they are; chains roughly halve.
-    """
-    lowest = pairs.groupBy(F.col("a").alias("_of")).agg(F.min("b").alias("_low"))
-    large = (
-        pairs.join(lowest, pairs["b"] == lowest["_of"], "left")
-        .select("a", F.coalesce("_low", "b").alias("b"))
-        .distinct()
-    )
-    root = large.groupBy(F.col("a").alias("_of")).agg(F.min("b").alias("_low"))
-    lower = (
-        large.join(root, large["a"] == root["_of"])
-        .filter(F.col("b") != F.col("_low"))
-        .select(F.col("b").alias("a"), F.col("_low").alias("b"))
-    )
-    return lower.union(root.select("_of", "_low")).distinct()
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` with every larger neighbour of a vertex linked to the
+    smallest vertex around it."""
+    near = _joined(pairs, _lowest(pairs).toDF("b", "low"), "b", _frequent(pairs, "b"), "left")
+    return near.select("a", F.coalesce("low", "b").alias("b")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` with every vertex's smaller neighbours linked to the
+    smallest of them."""
+    lowest = _lowest(pairs)
+    lower = _joined(pairs, lowest, "a", _frequent(pairs, "a")).filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return lower.union(lowest.select("a", F.col("low").alias("b"))).distinct()
 
 
 def smallest_reachable(pairs: DataFrame, work_path: str, *, max_rounds: int | None = None) -> DataFrame:
@@ -218,7 +216,9 @@ def smallest_reachable(pairs: DataFrame, work_path: str, *, max_rounds: int | No
             break
         if max_rounds is not None and r > max_rounds:
             raise NotConverged(f"components still change after {max_rounds} rounds")
-        _contract(links).write.mode("overwrite").parquet(f"{rounds}/round={r}")
+        # Components stay as they are; chains roughly halve.
+        _large_star(links).write.mode("overwrite").parquet(f"{rounds}/large={r}")
+        _small_star(spark.read.parquet(f"{rounds}/large={r}")).write.mode("overwrite").parquet(f"{rounds}/round={r}")
         links = spark.read.parquet(f"{rounds}/round={r}")
         before, seen = seen, content(links)
         if seen == before:

@@ -7,11 +7,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plover.operators.citations import citing_lists_array, sorted_pieces
 from plover.operators.graph import (
     NotConverged,
     _citing,
+    _frequent,
+    _joined,
+    _lowest,
     _received,
     citation_cores,
     citation_cycles,
@@ -117,6 +121,17 @@ def test_components_refuse_an_unfinished_result(spark, scratch_dir):
     assert {r.component for r in connected_components(edges, work).collect()} == {"v000"}
 
 
+def test_links_of_a_common_vertex_stay_spread(spark):
+    pairs = spark.range(20000).selectExpr("string(id + 1) a", "if(id % 4 = 0, string(id), '0') b").filter("a > b")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = _joined(pairs, _lowest(pairs).toDF("b", "low"), "b", _frequent(pairs, "b"), "left")
+        rows = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(rows) == pairs.count() and max(rows) < sum(rows) / 3
+
+
 def test_components_without_edges(spark, scratch_dir):
     edges = spark.createDataFrame([], "citing string, cited string")
     assert connected_components(edges, os.path.join(scratch_dir, "cc")).collect() == []
