@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plover.session import finished_steps, saved
@@ -37,6 +37,21 @@ def graph_of(edges: DataFrame, src: str = "citing", dst: str = "cited") -> tuple
     return e, v
 
 
+def _bucketed(spark: SparkSession, path: str, rows: DataFrame | None, key: str, buckets: int) -> DataFrame:
+    """``rows`` written to the folder ``path`` in buckets of ``key``.  Without ``rows``,
+    those written there before."""
+    name = f"plover_edges_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    if rows is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        rows.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name, format="parquet")
+    elif not spark.catalog.tableExists(name):
+        schema = spark.read.parquet(path).schema
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+        clustered = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}'")
+    return spark.table(name)
+
+
 def stored_by_key(spark: SparkSession, path: str, edges: DataFrame | None, key: str) -> DataFrame:
     """``edges`` stored in buckets of ``key`` under ``path``, so that joins on it
     leave them where they are.  Without ``edges``, those stored there before.
@@ -44,19 +59,12 @@ def stored_by_key(spark: SparkSession, path: str, edges: DataFrame | None, key:
     Repeated edges are stored once.  The number of buckets is that of shuffle
     partitions when they are written; one task writes each bucket.
     """
-    name = f"plover_edges_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-    if edges is not None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        target = f"{path}/buckets={buckets}"
-        edges.repartition(buckets, key).distinct().write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", target).saveAsTable(name, format="parquet")
-    elif not spark.catalog.tableExists(name):
+    if edges is None:
         buckets = max(finished_steps(spark, path, "buckets"))
-        schema = spark.read.parquet(f"{path}/buckets={buckets}").schema
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
-        clustered = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustered} LOCATION '{path}/buckets={buckets}'")
-    return spark.table(name)
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edges = edges.repartition(buckets, key).distinct()
+    return _bucketed(spark, f"{path}/buckets={buckets}", edges, key, buckets)
 
 
 def _frequent(df: DataFrame, column: str) -> list:
@@ -84,6 +92,25 @@ def _received(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     return edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("s"))
 
 
+def _next_gains(edges: DataFrame, before: DataFrame, damping: float, how: str = "left") -> DataFrame:
+    """One more round for the patents in ``before`` (``id``, ``out``, ``rank``, ``gain``):
+    each passes on what it gained last, which is kept as ``_before``."""
+    told = _received(edges, before.select("id", "out", F.col("gain").alias("rank")))
+    gain = F.lit(damping) * F.coalesce("s", F.lit(0.0))
+    return before.join(told, before["id"] == told["dst"], how).select(
+        F.coalesce("id", "dst").alias("id"),
+        F.coalesce("out", F.lit(0)).cast("bigint").alias("out"),
+        (F.coalesce("rank", F.lit(1.0)) + gain).alias("rank"),
+        gain.alias("gain"),
+        F.coalesce("gain", F.lit(1.0)).alias("_before"),
+    )
+
+
+def _expected(kept: float) -> Column:
+    """The rank after all further rounds, if each gains ``kept`` times the one before."""
+    return F.col("rank") + F.col("gain") * (kept / (1.0 - kept))
+
+
 def pagerank(
     edges: DataFrame,
     work_path: str,
@@ -95,69 +122,54 @@ def pagerank(
     """PageRank of every vertex: ``patent``, ``rank``.
 
     Solves r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + sum over
-    dangling u of r(u)/N); the ranks sum to 1.  Power iteration stops when
-    no rank changes by more than ``tol`` relative between rounds, which
-    bounds the remaining relative error by about ``tol * d / (1 - d)``.  With
-    ``max_rounds``, :class:`NotConverged` is raised if that many rounds do not
-    get there; the finished rounds stay, and a later call goes on from them.
-
-    ``work_path`` keeps the prepared graph and every finished round; calling
-    again with the same folder resumes after the last finished round.
+    dangling u of r(u)/N); the ranks sum to 1.  All but the sum over u->v is the
+    same for every vertex, so r is x(v) = 1 + d * (sum over u->v of x(u)/out(u))
+    scaled to the sum 1.  Every vertex starts with 1, and a round passes on only
+    what the round before added.  A vertex that gains nothing more is final and
+    takes no part in later rounds; never cited ones are after the first.
+
+    What is still to come is estimated from the share of all gains that a round
+    keeps.  Rounds stop when another one would change no estimate by more than
+    ``tol`` relative, which bounds the remaining relative error by about
+    ``tol * d / (1 - d)``.  With ``max_rounds``, :class:`NotConverged` is raised if
+    that many rounds do not get there; the finished rounds stay, and a later call
+    goes on from them.
+
+    ``damping`` must be below 1.  Edges without a citing vertex do not count.
+    ``work_path`` keeps the prepared graph and every finished round; calling again
+    with the same folder resumes after the last one.
     """
     spark = edges.sparkSession
     work = work_path.rstrip("/")
-    if _latest_round(spark, f"{work}/ranks") is None:
-        e, v = graph_of(edges)
-        out = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-        v.join(out, v["id"] == out["src"], "left").select(
-            "id", F.coalesce(F.col("out"), F.lit(0)).cast("bigint").alias("out")
-        ).write.mode("overwrite").parquet(f"{work}/vertices")
-        e = stored_by_key(spark, f"{work}/edges", e, "src")
-    else:
-        e = stored_by_key(spark, f"{work}/edges", None, "src")
-    vertices = spark.read.parquet(f"{work}/vertices")
-    n = vertices.count()
-    if n == 0:
+    last = _latest_round(spark, f"{work}/ranks") or 0
+    new = None if last else edges.filter("citing is not null").select(F.col("citing").alias("src"), F.col("cited").alias("dst"))
+    e = stored_by_key(spark, f"{work}/edges", new, "src")
+    buckets = max(finished_steps(spark, f"{work}/edges", "buckets"))
+    if last:
+        latest = _bucketed(spark, f"{work}/ranks/round={last}", None, "id", buckets)
+    elif e.isEmpty():
         return spark.createDataFrame([], "patent STRING, rank DOUBLE")
-
-    last = _latest_round(spark, f"{work}/ranks")
-    if last is None:
-        vertices.select("id", "out", F.lit(1.0 / n).alias("rank")).write.mode("overwrite").parquet(
-            f"{work}/ranks/round=0"
-        )
-        last = 0
-    base = (1.0 - damping) / n
-    # Rank mass held by vertices without outgoing edges; spread evenly.
-    dangling = (
-        spark.read.parquet(f"{work}/ranks/round={last}").filter(F.col("out") == 0).agg(F.sum("rank")).first()[0]
-        or 0.0
-    )
-    for r in count(last + 1):
-        if max_rounds is not None and r > max_rounds:
+    else:
+        citing = e.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
+        latest = citing.withColumns({"rank": F.lit(1.0), "gain": F.lit(1.0)})
+    kept = share = 0.0  # of the gains of a round, what the next one gains
+    unsettled = not latest.filter("gain > 0").isEmpty()
+    while unsettled:
+        if max_rounds is not None and last >= max_rounds:
             raise NotConverged(f"PageRank still changes after {max_rounds} rounds")
-        ranks = spark.read.parquet(f"{work}/ranks/round={r - 1}")
-        incoming = _received(e, ranks)
-        updated = ranks.join(incoming, ranks["id"] == incoming["dst"], "left").select(
-            "id",
-            "out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(dangling / n))).alias(
-                "rank"
-            ),
-            F.col("rank").alias("_previous"),
-        )
-        updated.write.mode("overwrite").parquet(f"{work}/ranks/round={r}")
-        # One pass over the new round gives both the convergence measure and
-        # the dangling mass the next round needs.
-        written = spark.read.parquet(f"{work}/ranks/round={r}")
-        change, dangling = written.agg(
-            F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)),
-        ).first()
-        last = r
-        if change is not None and change < tol:
-            break
-    final = spark.read.parquet(f"{work}/ranks/round={last}")
-    return final.select(F.col("id").alias("patent"), "rank")
+        # Patents that cite none join in the first round.
+        gains = _next_gains(e, latest.filter("gain > 0"), damping, "left" if last else "full")
+        last, kept = last + 1, share
+        change = F.abs(F.col("gain") - kept * F.col("_before")) / (1.0 - kept) / _expected(kept)
+        seen = Observation()
+        gains = gains.observe(seen, F.max(change).alias("change"), (F.sum("gain") / F.sum("_before")).alias("share"))
+        latest = _bucketed(spark, f"{work}/ranks/round={last}", gains.drop("_before"), "id", buckets)
+        share = seen.get["share"]
+        unsettled = share > 0 and seen.get["change"] >= tol
+    rounds = spark.read.schema("id STRING, rank DOUBLE, gain DOUBLE, round INT").parquet(f"{work}/ranks")
+    final = rounds.filter((F.col("round") == last) | ((F.col("round") < last) & (F.col("gain") == 0)))
+    total = final.agg(F.sum(_expected(kept))).first()[0]
+    return final.select(F.col("id").alias("patent"), (_expected(kept) / total).alias("rank"))
 
 
 # ---------------------------------------------------------------- components

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from plover.operators.citations import citing_lists_array, sorted_pieces
 from plover.operators.graph import (
     NotConverged,
+    _bucketed,
     _citing,
     _frequent,
     _joined,
     _lowest,
+    _next_gains,
     _received,
     citation_cores,
     citation_cycles,
@@ -77,6 +79,34 @@ def test_pagerank_resumes_from_saved_rounds(spark, sf001, scratch_dir):
     assert max(abs(resumed[v] - want[v]) / want[v] for v in want) < 1e-3
 
 
+def test_ranks_of_long_chains_and_rings(spark, scratch_dir):
+    # Made-up chains, along which all but the ends look settled from the start, rings and a patent citing itself.
+    pairs = [(f"c{c}-{i}", f"c{c}-{i + 1}") for c in range(3) for i in range(10)]
+    pairs += [("r0", "r1"), ("r1", "r0"), ("s", "s"), ("", "s"), ("s", "s")]
+    edges = spark.createDataFrame(pairs, "citing string, cited string")
+    got = [tuple(r) for r in pagerank(edges, scratch_dir).collect()]
+    want = _brute_pagerank(pairs)
+    assert len(got) == len(want)
+    assert max(abs(rank - want[v]) / want[v] for v, rank in got) < 1e-4
+
+
+def test_a_rank_round_moves_only_what_the_last_one_added(spark, scratch_dir):
+    # x0 to x99 are never cited, and a is cited by them alone.
+    pairs = [(f"x{i}", "a") for i in range(100)] + [("a", "b"), ("b", "c"), ("b", "c")]
+    pagerank(spark.createDataFrame(pairs, "citing string, cited string"), scratch_dir)
+    rounds = [{r.id for r in spark.read.parquet(f"{scratch_dir}/ranks/round={k}").collect()} for k in (1, 2, 3)]
+    assert [len(r) for r in rounds] == [103, 3, 2]  # a patent is final in the first round that adds nothing to it
+
+    stored = stored_by_key(spark, f"{scratch_dir}/edges", None, "src")
+    latest = _bucketed(spark, f"{scratch_dir}/ranks/round=2", None, "id", 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _next_gains(stored, latest, 0.85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1, plan  # what is passed on, by cited patent
+
+
 def _brute_components(pairs):
     parent = {}
 
